@@ -94,12 +94,27 @@ def assemble_vectors(table: DataFrame, keys: list[str]) -> tuple[DataFrame, Data
     return assembled, table.where(bad)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has task slots.
+
+    The tree learners pass over the persisted train rows once per tree
+    level, per tree and per fold, so every slot should hold a share. A scan
+    of a few large row groups yields fewer partitions than slots; only then
+    are the rows spread, by one round-robin shuffle. Large inputs already
+    have more partitions than slots and are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def fit_tree_job(source: FlightSource, kind: str = "tree", parallelism: int = 2) -> TreeJob:
     """Prepare, validate the learner ``kind`` ('tree', 'forest' or 'boosted') on two folds, refit."""
     keys = list(source.keys)
     table, state = tree_table(source)
     assembled, left_out = assemble_vectors(table, keys)
-    train = assembled.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(assembled.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = fit_pipeline(LEARNERS[kind]())
         validator = CrossValidator(
