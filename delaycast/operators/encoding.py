@@ -103,3 +103,35 @@ def fit_vocabulary(df: DataFrame, col: str, min_size: int = 2) -> Vocabulary:
     grouped = df.where(F.col(col).isNotNull()).groupBy(col).count()
     rows = grouped.limit(MAX_CATEGORIES + 1).collect()
     return vocabulary_from_counts([(r[col], r["count"]) for r in rows], min_size)
+
+
+def index_category(
+    df: DataFrame, col: str, output_col: str | None = None, vocabulary: Vocabulary | None = None
+) -> tuple[DataFrame, Vocabulary]:
+    """Add the frequency rank of ``col`` (0.0 for the most frequent) as ``output_col``.
+
+    The vocabulary is fitted on ``df`` unless one is given; a null or unknown
+    value gets a null index. Returns the table and the vocabulary.
+    """
+    vocab = vocabulary if vocabulary is not None else fit_vocabulary(df, col)
+    return df.withColumn(output_col or f"{col}Index", vocab.index_of(col)), vocab
+
+
+def one_hot(df: DataFrame, index_col: str, vocabulary: Vocabulary, output_col: str) -> DataFrame:
+    """Add the dropped-last indicators (K-1 doubles) of the category index ``index_col``."""
+    return df.withColumn(output_col, vocabulary.indicators(index_col))
+
+
+def encode_categories(df: DataFrame, cols: list[str]) -> tuple[DataFrame, dict[str, Vocabulary]]:
+    """Fit and apply index and indicators for each of ``cols`` as one unit.
+
+    Adds ``{col}Index`` and ``{col}_vector`` per column. Each vocabulary is
+    one grouped count; applying all of them is a single projection.
+    """
+    vocabs = {c: fit_vocabulary(df, c) for c in cols}
+    encoded = df.select(
+        "*",
+        *[vocabs[c].index_of(c).alias(f"{c}Index") for c in cols],
+        *[vocabs[c].indicators(vocabs[c].index_of(c)).alias(f"{c}_vector") for c in cols],
+    )
+    return encoded, vocabs

@@ -141,3 +141,16 @@ def scale_array(features: str | Column, std: Sequence[float]) -> Column:
     f = F.col(features) if isinstance(features, str) else features
     inverse = F.array(*[F.lit(1.0 / s if s > 0 else 0.0) for s in std])
     return F.zip_with(f, inverse, lambda x, w: x * w)
+
+
+def assemble_features(
+    df: DataFrame, scalars: Sequence[str], arrays: Sequence[str] = (), output_col: str = "features"
+) -> DataFrame:
+    """Concatenate scalar columns, then array columns, into one MLlib vector of doubles.
+
+    A row with a null scalar or array gets a null vector, so the caller can
+    leave it out (see ``assemble``) instead of failing the whole job.
+    """
+    parts = [F.array(*[F.col(c).cast("double") for c in scalars]), *[F.col(a) for a in arrays]]
+    complete = ~null_feature([*scalars, *arrays])
+    return df.withColumn(output_col, F.when(complete, as_vector(F.concat(*parts))))

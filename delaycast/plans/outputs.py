@@ -43,3 +43,8 @@ METRIC_SCHEMA = (
     "split string, n bigint, rmse double, r2 double, explained_variance double, "
     "r2_swapped double, explained_variance_swapped double"
 )
+
+
+def write_predictions(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
+    """Write every scored row's keys, label and prediction to a new folder ``path``."""
+    df.select(*keys, "label", "prediction").write.format(fmt).mode("errorifexists").save(path)
