@@ -7,11 +7,21 @@ import tempfile
 
 import numpy as np
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from delaycast.operators.encoding import encode_categories, index_category, one_hot
 from delaycast.operators.features import assemble_features
-from delaycast.operators.linear import Moments, fit_linear, grid_search, solve_elastic_net, validation_score
+from delaycast.operators.linear import (
+    LINEAR_GRID,
+    Moments,
+    fit_linear,
+    grid_search,
+    solve_elastic_net,
+    validation_score,
+)
+from delaycast.operators.trees import fit_boosted, fit_forest
 from delaycast.plans.outputs import write_predictions
 from tests.helpers import normal
 
@@ -60,8 +70,6 @@ def test_assemble_features_matches_vector_assembler(spark):
     ours = {r.id: r.features for r in assemble_features(df, ["a", "b"], ["arr"]).collect()}
     complete = df.where(F.col("a").isNotNull() & F.col("arr").isNotNull())
     vec = complete.select("id", "a", "b", F.col("arr").alias("arr"))
-    from pyspark.ml.functions import array_to_vector
-
     vec = vec.withColumn("arr", array_to_vector("arr"))
     theirs = VectorAssembler(inputCols=["a", "b", "arr"], outputCol="features").transform(vec)
     for r in theirs.collect():
@@ -114,3 +122,48 @@ def test_write_predictions_round_trip(spark):
     write_predictions(df, path, ["id"])
     back = spark.read.parquet(path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+
+def _objective(X, y, intercept, beta, reg, mix):
+    """The standardized elastic-net objective that MLlib's LinearRegression minimises."""
+    sx, sy = X.std(axis=0), y.std()
+    r = y - intercept - X @ beta
+    penalty = mix * np.sum(sx * np.abs(beta)) + (1 - mix) / (2 * sy) * np.sum(sx**2 * beta**2)
+    return (r @ r) / (2 * len(y)) + reg * penalty
+
+
+def test_elastic_net_matches_or_beats_mllib_linear_regression(spark):
+    df, X, y, _ = _table(spark)
+    # MLlib sees the same slots: x1, x2, k and the indicators of k = 0 and k = 1.
+    design = spark.createDataFrame(
+        [(X[i].tolist(), float(y[i])) for i in range(len(y))], "f array<double>, label double"
+    ).select(array_to_vector("f").alias("features"), "label")
+    for reg, icpt, mix in LINEAR_GRID:
+        ours = fit_linear(df, ["x1", "x2"], "k", 3, reg, mix, icpt)
+        model = LinearRegression(
+            regParam=reg, elasticNetParam=mix, fitIntercept=icpt, maxIter=100, tol=1e-6, standardization=True
+        ).fit(design)
+        mine = _objective(X, y, ours.intercept, ours.coefficients, reg, mix)
+        theirs = _objective(X, y, model.intercept, model.coefficients.toArray(), reg, mix)
+        assert mine <= theirs * (1 + 1e-9)
+        if theirs <= mine * (1 + 1e-8):
+            # MLlib converged: the same fit. Predictions, not coefficients, are compared,
+            # since k and its indicators are collinear with the intercept.
+            predicted = np.array([r.prediction for r in model.transform(design).select("prediction").collect()])
+            np.testing.assert_allclose(ours.intercept + X @ ours.coefficients, predicted, rtol=0, atol=1e-5 * y.std())
+
+
+def test_ensembles_predict_the_weighted_sum_of_their_trees(spark):
+    df, X, y, _ = _table(spark, n=300)
+    data = assemble_features(df, ["x1", "x2", "k"]).select("features", "label")
+    for learner in (fit_forest(), fit_boosted()):
+        learner.setFeaturesCol("features")
+        model = learner.fit(data)
+        rows = model.transform(data).collect()
+        weights = list(model.treeWeights)
+        if learner.__class__.__name__.startswith("RandomForest"):
+            weights = [w / len(weights) for w in weights]
+        for r in rows[:50]:
+            total = sum(w * t.predict(r.features) for w, t in zip(weights, model.trees))
+            np.testing.assert_allclose(r.prediction, total, rtol=1e-9, atol=1e-9)
