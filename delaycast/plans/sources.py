@@ -58,3 +58,18 @@ def flight_csv(spark: SparkSession, path: str | list[str], keys: tuple[str, ...]
     """Headered CSV files with the fixed record; ``keys`` must name record columns
     (or ``file_name``) that identify a row."""
     return FlightSource(read_flight_csv(spark, path), keys)
+
+
+# Fields that together identify one flight in a CSV file that has no row id.
+CSV_IDENTITY = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "CRSDepTime"]
+
+
+def flight_csv_by_identity(spark: SparkSession, path: str | list[str]) -> FlightSource:
+    """Headered flight CSV files keyed by ``row_key``: the file and the flight's identity.
+
+    Exact copies of a record in one file share a key, so they always land
+    in the same split and fold.
+    """
+    rows = read_flight_csv(spark, path)
+    key = F.concat_ws("|", F.col("file_name"), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CSV_IDENTITY])
+    return FlightSource(rows.select(key.alias("row_key"), *[c for c in rows.columns if c != "file_name"]), ("row_key",))
