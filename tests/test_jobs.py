@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from delaycast.operators.features import LINEAR_DENSE, null_feature
 from delaycast.plans import catalog
 from delaycast.plans import linear_job as lj
 from delaycast.plans import tree_job as tj
@@ -92,3 +93,35 @@ def test_linear_predictions_are_the_refitted_model(spark, small):
     np.testing.assert_allclose(
         metrics["test"].rmse, np.sqrt(np.mean((y["label"] - y["prediction"]) ** 2)), rtol=1e-6
     )
+
+
+def _mean_baseline_rmse(scored) -> float:
+    """Test RMSE of predicting every test row with the mean training label."""
+    train_mean = scored.where(F.col("split") == "train").agg(F.avg("label")).first()[0]
+    test = scored.where(F.col("split") == "test")
+    return test.select(F.sqrt(F.avg(F.pow(F.col("label") - F.lit(train_mean), 2)))).first()[0]
+
+
+@pytest.mark.parametrize("kind", ["tree", "forest", "boosted"])
+def test_tree_learners_beat_the_training_mean(spark, medium, kind):
+    # On the smallest tables one test flight can share a two-row leaf with an extreme delay,
+    # so the comparison is made where leaves hold more rows.
+    job = tj.fit_tree_job(flight_table(spark, f"{medium}/flights.parquet"), kind)
+    test_rmse = {r.split: r.rmse for r in job.metrics().collect()}["test"]
+    assert test_rmse < _mean_baseline_rmse(job.scored())
+
+
+def test_linear_beats_the_training_mean(spark, small):
+    job = lj.fit_linear_job(flight_table(spark, f"{small}/flights.parquet"))
+    scored = job.table.where(~null_feature(LINEAR_DENSE)).select("split", "label", job.prediction().alias("p"))
+    scored = scored.where(F.col("p").isNotNull())
+    test_rmse = {r.split: r.rmse for r in job.metrics(spark).collect()}["test"]
+    assert test_rmse < _mean_baseline_rmse(scored)
+
+
+@pytest.mark.parametrize("kind", ["tree", "boosted"])
+def test_a_repeat_run_gives_the_same_predictions(spark, small, kind):
+    source = flight_table(spark, f"{small}/flights.parquet")
+    first = tj.fit_tree_job(source, kind).predictions().collect()
+    second = tj.fit_tree_job(source, kind).predictions().collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
