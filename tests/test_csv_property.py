@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from delaycast.sources.csv import typed_field
 
-# Characters that occur in flight CSV fields, plus a few that should never parse.
+# Made-up field text for the test: characters of flight CSV fields, some that never parse.
 fields = st.one_of(
     st.text(alphabet="0123456789-.+eENAa ", max_size=12),
     st.integers(min_value=-(2**33), max_value=2**33).map(str),

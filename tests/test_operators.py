@@ -25,7 +25,7 @@ from delaycast.operators.trees import fit_boosted, fit_forest
 from delaycast.plans.outputs import write_predictions
 from tests.helpers import normal
 
-# Carrier codes with ties, case and space variants and a null.
+# Made-up carrier codes for the test, with ties, case and space variants and a null.
 CODES = ["WN", "AA", "AA", "WN", "DL", "aa", " AA", "DL", "WN", None, "UA", "UA"]
 
 
