@@ -105,6 +105,35 @@ def fit_vocabulary(df: DataFrame, col: str, min_size: int = 2) -> Vocabulary:
     return vocabulary_from_counts([(r[col], r["count"]) for r in rows], min_size)
 
 
+def fit_vocabularies(df: DataFrame, cols: list[str], min_size: int = 2) -> dict[str, Vocabulary]:
+    """One vocabulary per column of ``cols`` from a single grouped count.
+
+    Each row's values are stacked as (column, value) pairs and counted
+    together, so the table is read once whatever the number of columns.
+    More than ``MAX_CATEGORIES`` values per column on average fails before
+    any count reaches the driver incomplete; a single column over the bound
+    fails when its vocabulary is built.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+    )
+    counts = (
+        df.select(pairs.alias("p"))
+        .select("p.column", "p.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .count()
+    )
+    bound = len(cols) * MAX_CATEGORIES
+    rows = counts.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise TooManyCategories(f"more than {MAX_CATEGORIES} distinct categories in a column")
+    per_column: dict[str, list[tuple[str, int]]] = {c: [] for c in cols}
+    for r in rows:
+        per_column[r["column"]].append((r["value"], r["count"]))
+    return {c: vocabulary_from_counts(per_column[c], min_size) for c in cols}
+
+
 def index_category(
     df: DataFrame, col: str, output_col: str | None = None, vocabulary: Vocabulary | None = None
 ) -> tuple[DataFrame, Vocabulary]:
@@ -125,10 +154,10 @@ def one_hot(df: DataFrame, index_col: str, vocabulary: Vocabulary, output_col: s
 def encode_categories(df: DataFrame, cols: list[str]) -> tuple[DataFrame, dict[str, Vocabulary]]:
     """Fit and apply index and indicators for each of ``cols`` as one unit.
 
-    Adds ``{col}Index`` and ``{col}_vector`` per column. Each vocabulary is
-    one grouped count; applying all of them is a single projection.
+    Adds ``{col}Index`` and ``{col}_vector`` per column. All vocabularies
+    come from one grouped count; applying them is a single projection.
     """
-    vocabs = {c: fit_vocabulary(df, c) for c in cols}
+    vocabs = fit_vocabularies(df, cols)
     encoded = df.select(
         "*",
         *[vocabs[c].index_of(c).alias(f"{c}Index") for c in cols],

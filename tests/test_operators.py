@@ -11,7 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from delaycast.operators.encoding import encode_categories, index_category, one_hot
+from delaycast.operators.encoding import (
+    encode_categories,
+    fit_vocabularies,
+    fit_vocabulary,
+    index_category,
+    one_hot,
+)
 from delaycast.operators.features import assemble_features
 from delaycast.operators.linear import (
     LINEAR_GRID,
@@ -167,3 +173,12 @@ def test_ensembles_predict_the_weighted_sum_of_their_trees(spark):
         for r in rows[:50]:
             total = sum(w * t.predict(r.features) for w, t in zip(weights, model.trees))
             np.testing.assert_allclose(r.prediction, total, rtol=1e-9, atol=1e-9)
+
+
+def test_vocabularies_of_several_columns_in_one_pass(spark):
+    df = spark.createDataFrame(
+        [(c, o) for c, o in zip(CODES, ["A", "B", "A", None, "C", "C", "C", "B", "A", "A", "B", "D"])],
+        "code string, origin string",
+    )
+    together = fit_vocabularies(df, ["code", "origin"])
+    assert together == {"code": fit_vocabulary(df, "code"), "origin": fit_vocabulary(df, "origin")}
