@@ -6,12 +6,15 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from delaycast.operators.encoding import (
+    MAX_CATEGORIES,
+    TooManyCategories,
     encode_categories,
     fit_vocabularies,
     fit_vocabulary,
@@ -182,3 +185,14 @@ def test_vocabularies_of_several_columns_in_one_pass(spark):
     )
     together = fit_vocabularies(df, ["code", "origin"])
     assert together == {"code": fit_vocabulary(df, "code"), "origin": fit_vocabulary(df, "origin")}
+
+
+def test_too_many_categories_fail_instead_of_truncating(spark):
+    wide = spark.range(MAX_CATEGORIES + 904).select(
+        F.col("id").cast("string").alias("c"), (F.col("id") % 2).cast("string").alias("small")
+    )
+    with pytest.raises(TooManyCategories):
+        fit_vocabulary(wide, "c")
+    with pytest.raises(TooManyCategories):
+        fit_vocabularies(wide, ["c", "small"])
+    assert fit_vocabularies(wide, ["small"])["small"].labels == ("0", "1")
