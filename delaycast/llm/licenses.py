@@ -1,7 +1,7 @@
 """Find licences named in texts by ordered signature rules.
 
 A rule is a regular expression over a text's lower-case words, with the licence it
-shows, a keyword without which it can't match, and a place in the order. Where one
+shows, a keyword or phrase without which it can't match, and a place in the order. Where one
 rule's match lies inside another's, the outer one counts; of equal spans the rule
 that comes first does. Everything runs as SQL functions; texts without a general
 keyword skip the rules.
@@ -14,54 +14,56 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence label, keyword, and the names under which texts mention it, in lower-case words.
+#: Licence label, words that all of its names have in common, and the names under which texts mention it, in lower-case words.
 LICENSES = [
     ("agpl", "affero", "gnu affero general public license|affero general public license|affero gpl"),
-    ("lgpl", "lesser", "gnu lesser general public license|lesser general public license|gnu lesser gpl"),
-    ("lgpl", "library", "gnu library general public license|library general public license"),
-    ("gfdl", "documentation", "gnu free documentation license|free documentation license"),
-    ("gpl", "general", "gnu general public license|general public license"),
+    ("lgpl", "lesser g", "gnu lesser general public license|lesser general public license|gnu lesser gpl"),
+    ("lgpl", "library general", "gnu library general public license|library general public license"),
+    ("gfdl", "free documentation", "gnu free documentation license|free documentation license"),
+    ("gpl", "general public license", "gnu general public license|general public license"),
     ("gpl", "gpl", "gnu gpl|gpl"),
     ("apache", "apache", "apache software license|apache license|apache public license"),
-    ("mit", "mit", "mit license|mit licence|mit x11 license|mit expat license"),
-    ("mit", "expat", "expat license"),
-    ("x11", "x11", "x11 license"),
+    ("mit", "mit licen", "mit licen[sc]e"),
+    ("mit", "mit x11", "mit x11 license"),
+    ("mit", "expat license", "(?:mit )?expat license"),
+    ("x11", "x11 license", "x11 license"),
     ("bsd", "bsd", "bsd license|bsd [0-4] clause license|[0-4] clause bsd license|new bsd license|simplified bsd license"),
-    ("isc", "isc", "isc license"),
+    ("isc", "isc license", "isc license"),
     ("mpl", "mozilla", "mozilla public license"),
-    ("epl", "eclipse", "eclipse public license"),
-    ("edl", "eclipse", "eclipse distribution license"),
-    ("cddl", "distribution", "common development and distribution license"),
-    ("cpl", "common", "common public license"),
-    ("eupl", "union", "european union public license|european union public licence"),
-    ("artistic", "artistic", "artistic license|perl artistic license"),
+    ("epl", "eclipse public", "eclipse public license"),
+    ("edl", "eclipse distribution", "eclipse distribution license"),
+    ("cddl", "development and distribution", "common development and distribution license"),
+    ("cpl", "common public", "common public license"),
+    ("eupl", "european union public", "european union public license|european union public licence"),
+    ("artistic", "artistic license", "artistic license|perl artistic license"),
     ("zlib", "zlib", "zlib license|zlib libpng license"),
     ("boost", "boost", "boost software license"),
     ("unlicense", "unlicense", "the unlicense|unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
-    ("psf", "python", "python software foundation license|psf license"),
-    ("php", "php", "php license"),
-    ("ruby", "ruby", "ruby license"),
-    ("openssl", "openssl", "openssl license"),
-    ("ms-pl", "microsoft", "microsoft public license"),
-    ("ms-rl", "microsoft", "microsoft reciprocal license"),
-    ("ofl", "font", "sil open font license|open font license"),
-    ("odbl", "database", "open database license|open data commons open database license"),
-    ("odc-by", "commons", "open data commons attribution license"),
+    ("psf", "python software", "python software foundation license"),
+    ("psf", "psf license", "psf license"),
+    ("php", "php license", "php license"),
+    ("ruby", "ruby license", "ruby license"),
+    ("openssl", "openssl license", "openssl license"),
+    ("ms-pl", "microsoft public", "microsoft public license"),
+    ("ms-rl", "microsoft reciprocal", "microsoft reciprocal license"),
+    ("ofl", "open font", "sil open font license|open font license"),
+    ("odbl", "database license", "open database license|open data commons open database license"),
+    ("odc-by", "data commons attribution", "open data commons attribution license"),
     ("cc0", "cc0", "cc0|cc0 1 0 universal"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa"),
-    ("cc-by-nc", "cc", "cc by nc"),
-    ("cc-by-nd", "cc", "cc by nd"),
-    ("cc-by-sa", "cc", "cc by sa"),
-    ("cc-by", "cc", "cc by"),
-    ("cc-by-nc-nd", "commons", "creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
-    ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial"),
-    ("cc-by-nd", "commons", "creative commons attribution no ?deriv(?:ative)?s"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike"),
-    ("cc-by", "commons", "creative commons attribution"),
-    ("public-domain", "domain", "public domain"),
+    ("cc-by-nc-nd", "cc by nc nd", "cc by nc nd"),
+    ("cc-by-nc-sa", "cc by nc sa", "cc by nc sa"),
+    ("cc-by-nc", "cc by nc", "cc by nc"),
+    ("cc-by-nd", "cc by nd", "cc by nd"),
+    ("cc-by-sa", "cc by sa", "cc by sa"),
+    ("cc-by", "cc by", "cc by"),
+    ("cc-by-nc-nd", "creative commons attribution", "creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
+    ("cc-by-nc-sa", "creative commons attribution", "creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc", "creative commons attribution", "creative commons attribution non ?commercial"),
+    ("cc-by-nd", "creative commons attribution", "creative commons attribution no ?deriv(?:ative)?s"),
+    ("cc-by-sa", "creative commons attribution", "creative commons attribution share ?alike"),
+    ("cc-by", "creative commons attribution", "creative commons attribution"),
+    ("public-domain", "public domain", "public domain"),
 ]
 
 #: Ways of naming a licence, most telling first, with how sure each makes a detection.
@@ -77,7 +79,7 @@ VERSION = r"(?:international )?(?:version |v)?[0-9]+(?: [0-9]+)?(?: or later| or
 
 #: Wordings that reserve rights instead of naming a licence.
 RESERVED = [
-    ("all-rights-reserved", "reserved", 0.6, "all rights reserved"),
+    ("all-rights-reserved", "all rights reserved", 0.6, "all rights reserved"),
     ("proprietary", "proprietary", 0.6, "(?:proprietary and confidential|proprietary license)"),
     ("no-redistribution", "redistribution", 0.6, "redistribution (?:is )?(?:prohibited|not permitted|forbidden)"),
 ]
@@ -175,13 +177,16 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     found = F.when(F.rlike("words", F.lit(GENERAL)), F.struct(
         F.split("words", phrase, -1).alias("between"),
         F.regexp_extract_all("words", F.lit(phrase), F.lit(0)).alias("phrases"),
-        _outermost(_detections(F.col("words"))).alias("rules"),
+        _detections(F.col("words")).alias("rules"),
     ))
-    scanned = marked.select("key", _count(F.col("words")).cast("bigint").alias("n_words"), found.alias("found"))
+    scanned = (
+        marked.select("key", _count(F.col("words")).cast("bigint").alias("n_words"), found.alias("found"))
+        .withColumn("hits", F.coalesce(_outermost(F.col("found.rules")), nothing))
+    )
     base = F.coalesce(F.size("found.phrases"), F.lit(0))
     last = F.col("n_words") - _spaces(F.element_at("found.between", -1)) - _count(F.element_at("found.phrases", -1))
     base_labels = F.coalesce(F.transform("found.phrases", lambda p: of_phrase[p]), F.array().cast("array<string>"))
-    hits = F.coalesce("found.rules", nothing)
+    hits = F.col("hits")
     sure = F.coalesce(F.array_max(F.transform(hits, lambda d: d["weight"])), F.lit(0.0))
     return scanned.select(
         F.col("key").alias(key), "n_words",
