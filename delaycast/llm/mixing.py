@@ -61,8 +61,9 @@ def repetition_plan(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 17,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per document: ``row`` (all its columns), ``size``, its source's
+    """One row per document: ``row`` (its columns, or those in ``carry``), ``size``, its source's
     ``source_size`` and ``target``, and ``copies``, how often the mix takes it.
 
     The result depends only on the rows, not on their order or partitioning.
@@ -70,7 +71,7 @@ def repetition_plan(
     empty texts have no words and may still be taken. No input gives no rows.
     """
     sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).alias("key"),
+        F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("row"), F.col(key).alias("key"),
         F.col(source).alias("source"), word_count(text).alias("size"),
     )
     targets = source_targets(sized.select("source", "size"), weights, share, most).withColumnRenamed("source", "of")

@@ -48,7 +48,7 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mixture of the sources by weight takes."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
-    return mixing.repetition_plan(docs).select(
+    return mixing.repetition_plan(docs, carry=["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
