@@ -20,7 +20,7 @@ from delaycast.llm.components import connected_components
 from delaycast.llm.settle import settle
 
 #: Tables, projections of each, and slot width: two vectors with a cosine of 0.98 meet with a chance of 0.98.
-TABLES, PROJECTIONS, WIDTH, SEED = 16, 8, 1.0, 5
+TABLES, PROJECTIONS, WIDTH, SEED = 24, 16, 1.5, 5
 BLOCK = 1024
 
 
@@ -103,13 +103,15 @@ def near_vectors(
         .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"),
              F.any_value("unit").alias("unit"), F.any_value("buckets").alias("buckets"))
     )
-    placed = distinct.select(
-        "first", "copies", "unit", "buckets", "label", F.posexplode("buckets").alias("table", "bucket"),
-        F.length("unit").alias("size"))
     where = ["label", "size", "table", "bucket"]
-    parts = placed.groupBy(*where).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
+    placed = distinct.select("first", "label", F.length("unit").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
+    shared = (
+        placed.groupBy(*where).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        .withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int")).drop("n")
+    )
     blocks = (
-        placed.join(parts.where("n > 1").drop("n"), where)
+        placed.join(shared, where)
+        .join(distinct.select("first", "copies", "unit", "buckets"), "first")
         .withColumn("part", F.pmod(F.xxhash64("first"), F.col("parts")).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "with")).withColumn("high", F.greatest("part", "with"))
