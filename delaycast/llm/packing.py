@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +24,13 @@ from delaycast.llm.settle import settle
 CAPACITY = 4096
 #: Items of one group, groups that meet in the next round, and tokens that a closed sequence may lack.
 GROUP_ITEMS, FAN_IN, SLACK = 8192, 8, 8
-#: Words and characters of a word that a task keeps the ids of.
-WORDS, WORD_LENGTH = 1_000_000, 60
+#: Words that a task keeps the ids of, and the longest that it keeps.
+KEPT, KEPT_LENGTH = 2_000_000, 60
+#: A mark between a word and white space, which the vocabulary splits off.
+LAST_MARK = re.compile(r"[.,](?<=[^\W_][.,])(?=\s|\Z)")
+#: Characters that Python takes for white space and the tokenizer doesn't, and what must keep its case:
+#: letters that Python lower-cases otherwise, and special tokens.
+UNSPLIT, CASED = "\x1c\x1d\x1e\x1f", ("\u03a3", "\u0130", "<|")
 
 _tokenizers: dict = {}
 _words: dict[str, dict[str, bytes]] = {}
@@ -44,28 +49,34 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _plain_words(text: str) -> list[str]:
+    """Pieces of the text that have, one after the other, the ids that the text has."""
+    if any(c in text for c in UNSPLIT):
+        return [text]
+    if not any(c in text for c in CASED):
+        text = text.lower()
+    return LAST_MARK.sub(r" \g<0>", text).split()
+
+
 def encode(texts: list[str], path: str) -> list[bytes]:
     """Each text's token ids as little-endian 32-bit numbers.
 
-    The vocabulary never joins characters across white space, so a text's ids are
-    those of its words, and words seen before need no second look. Texts with the
-    few control characters that only Python takes for white space are encoded whole.
+    The vocabulary knows no case and never joins characters across white space, so
+    a text's ids are those of its words, and words seen before need no second look.
     """
     tokenizer, known = _tokenizer(path), _words.setdefault(path, {})
-    split = [None if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-    new = list(set(chain.from_iterable(filter(None, split))).difference(known))
-    known.update(zip(new, (_packed(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    ids = [
-        _packed(tokenizer.encode(text, add_special_tokens=False).ids) if words is None
-        else b"".join(map(known.__getitem__, words))
-        for text, words in zip(texts, split)
+    split = [_plain_words(text) for text in texts]
+    found = [list(map(known.get, words)) for words in split]
+    new = list({w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None})
+    added = dict(zip(new, (_packed(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    out = [
+        b"".join([added[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
+        for words, ids in zip(split, found)
     ]
-    for word in new:
-        if len(word) > WORD_LENGTH:
-            del known[word]
-    if len(known) > WORDS:
+    if len(known) + len(added) > KEPT:
         known.clear()
-    return ids
+    known.update((w, i) for w, i in added.items() if len(w) <= KEPT_LENGTH)
+    return out
 
 
 def token_pieces(
