@@ -25,9 +25,14 @@ from delaycast.llm.vectors import component_labels
 SHINGLE, LEAST = 5, 75
 #: Largest set indexed by deletions, how much wider each size band is, and the fewest segments of one.
 TINY, BAND, SEGMENTS = 6, 4, 256
+#: Segments that linked sets share at least, beyond the smallest band, and the largest bucket that is read pair by pair.
+SHARED, BUCKET = 4, 8
 #: Slots of the table of shingle frequencies, and the pieces in which it is added up.
-SLOTS, PIECES = 1 << 20, 64
+SLOTS, PIECES = 1 << 22, 64
+SLOT_SHIFT = np.uint64(64 - 22)
 BLOCK_SETS, BLOCK_SHINGLES = 512, 2_000_000
+#: Up to how many sets a shingle's pairs are listed, and the columns of a matrix of the others.
+FEW, COLUMNS = 12, 2048
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = _ODD[0]
@@ -86,13 +91,17 @@ def differences(size: int, other: int, least: int) -> int:
 
 
 def signatures(values: np.ndarray, cost: np.ndarray, least: int = LEAST) -> np.ndarray:
-    """The numbers under which a set is indexed: any two sets that link have one in common."""
+    """The numbers under which a set is indexed: any two sets that link have some in common.
+
+    Those of the larger bands are odd, and linked sets share at least ``SHARED`` of
+    them. Those of small sets are even, and one may be all that two sets share.
+    """
     size, found = len(values), []
     largest = size * 100 // least
     spread = mix(values)
     if size <= TINY:
         whole = spread.sum(dtype=np.uint64)
-        found.append(np.append(whole - spread, whole))
+        found.append(mix(np.append(whole - spread, whole)) & ~np.uint64(1))
     top = TINY
     while top < largest:
         bottom, top = top, top * BAND
@@ -102,9 +111,11 @@ def signatures(values: np.ndarray, cost: np.ndarray, least: int = LEAST) -> np.n
         order = np.argsort(segment, kind="stable")
         begins = np.flatnonzero(np.diff(segment[order], prepend=np.uint64(2**63)))
         numbers = mix(np.add.reduceat(spread[order], begins) + segment[order][begins] * _ODD[40] + np.uint64(top))
-        costs = np.minimum.reduceat(cost[(values >> np.uint64(44)).astype(np.int64)][order], begins)
-        enough = differences(size, min(largest, top), least) + 1
-        found.append(numbers[np.lexsort((numbers, costs))[:enough]])
+        costs = np.minimum.reduceat(cost[(values >> SLOT_SHIFT).astype(np.int64)][order], begins)
+        small = top == TINY * BAND
+        enough = differences(size, min(largest, top), least) + (1 if small else SHARED)
+        chosen = numbers[np.lexsort((numbers, costs))[:enough]]
+        found.append(chosen & ~np.uint64(1) if small else chosen | np.uint64(1))
     return np.concatenate(found)
 
 
@@ -118,14 +129,14 @@ def _summaries(rows: DataFrame, width: int) -> DataFrame:
             sizes, sets = [], []
             for text in batch.column("text"):
                 values = shingles(text.as_py(), width)
-                np.add.at(counts, (values >> np.uint64(44)).astype(np.int64), 1)
+                np.add.at(counts, (values >> SLOT_SHIFT).astype(np.int64), 1)
                 sizes.append(len(values))
                 sets.append(set_number(values))
             nulls = [pa.nulls(len(sizes), t) for t in (pa.int32(), pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), *nulls], names)
         if counts.any():
-            pieces = [p.tobytes() for p in np.split(counts, PIECES)]
+            pieces = [p.tobytes() for p in np.split(np.minimum(counts, 255).astype(np.uint8), PIECES)]
             nulls = [pa.nulls(PIECES, t) for t in (pa.int64(), pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(PIECES, batch.column("key").type), *nulls, pa.array(range(PIECES), pa.int32()), pa.array(pieces)], names)
@@ -135,7 +146,7 @@ def _summaries(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _costs(summaries: DataFrame) -> np.ndarray:
-    """How frequent the shingles of each slot are, in steps of a quarter of a doubling.
+    """How frequent the shingles of each slot are, in steps of an eighth of a doubling.
 
     The table has a fixed size, whatever the corpus; it only orders the segments.
     """
@@ -144,9 +155,9 @@ def _costs(summaries: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts")):
-                total[piece] = total.get(piece, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                total[piece] = total.get(piece, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int64)
         if total:
-            steps = [(4 * np.log2(c + 1)).astype(np.uint8).tobytes() for c in total.values()]
+            steps = [(8 * np.log2(c + 1)).astype(np.uint8).tobytes() for c in total.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(steps)], ["piece", "steps"])
 
     pieces = summaries.where("piece is not null").select("piece", "counts").repartition(PIECES, "piece")
@@ -176,23 +187,54 @@ def _indexed(rows: DataFrame, cost: np.ndarray, width: int, least: int) -> DataF
     return rows.select("text").mapInArrow(index, "signature bigint, set bigint")
 
 
+def _candidates(indexed: DataFrame) -> DataFrame:
+    """Pairs of sets that connect all sets that may link.
+
+    Common words make two sets meet by chance now and then, so the pairs of small
+    buckets count only if they share enough signatures. In a large bucket, every set
+    is paired with the smallest one. Two linked sets either share a large bucket or
+    all that they share are small ones, so they stay connected.
+    """
+    by = Window.partitionBy("signature").orderBy("set")
+    whole = by.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    small = F.col("n") <= BUCKET
+    others = F.when(small, F.array(*[F.lead("set", k).over(by) for k in range(1, BUCKET)])).otherwise(
+        F.array(F.first("set").over(by)))
+    return (
+        indexed.withColumn("n", F.count(F.lit(1)).over(whole)).where("n > 1")
+        .select("set", (~small | (F.col("signature") % 2 == 0)).alias("sure"), others.alias("others"))
+        .select("set", "sure", F.explode("others").alias("with")).where("set != with")
+        .groupBy("set", "with").agg(F.count(F.lit(1)).alias("shared"), F.max("sure").alias("sure"))
+        .where((F.col("shared") >= SHARED) | F.col("sure")).select("set", "with")
+    )
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all pairs."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count > 1
-    place = np.cumsum(shared) - 1
-    keep = shared[column]
-    owner, column = owner[keep], place[column[keep]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    for begin in range(0, int(shared.sum()), 4096):
-        low, high = np.searchsorted(column, [begin, begin + 4096])
-        present = np.zeros((len(sets), 4096), np.float32)
+    """Sizes of the intersections of all pairs.
+
+    Shingles that few of the sets have are counted pair by pair, the others by
+    products of matrices that show which sets have them.
+    """
+    many = len(sets)
+    values, owner = np.concatenate(sets), np.repeat(np.arange(many), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    begins = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    count = np.diff(begins, append=len(values))
+    few = np.repeat(count <= FEW, count)
+    pairs = [np.empty(0, np.int64)]
+    for shift in range(1, FEW):
+        same = np.flatnonzero((values[shift:] == values[:-shift]) & few[shift:])
+        pairs.append(owner[same] * many + owner[same + shift])
+    total = np.bincount(np.concatenate(pairs), minlength=many * many).reshape(many, many)
+    total += total.T
+    column, owner = np.repeat(np.cumsum(count > FEW) - 1, count)[~few], owner[~few]
+    for begin in range(0, int((count > FEW).sum()), COLUMNS):
+        low, high = np.searchsorted(column, [begin, begin + COLUMNS])
+        present = np.zeros((many, COLUMNS), np.float32)
         present[owner[low:high], column[low:high] - begin] = 1
-        total += present @ present.T
-    return total.astype(np.int64)
+        total += (present @ present.T).astype(np.int64)
+    return total
 
 
 def jaccard_groups(
@@ -213,12 +255,7 @@ def jaccard_groups(
     summaries = settle(_summaries(rows, width))
     sizes = summaries.where("piece is null").select("key", "size", "set")
     firsts = sizes.where("size > 0").groupBy("set").agg(F.min("key").alias("first"), F.min("size").alias("size"))
-    met = (
-        _indexed(rows, _costs(summaries), width, least)
-        .withColumn("with", F.min("set").over(Window.partitionBy("signature")))
-        .where("set != with").select("set", "with").distinct()
-    )
-    groups = connected_components(met)
+    groups = connected_components(_candidates(_indexed(rows, _costs(summaries), width, least)))
     members = settle(groups.join(firsts, groups["node"] == firsts["set"]).select("first", "size", "component"))
     parts = members.groupBy("component").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("parts"))
