@@ -54,7 +54,7 @@ def _power(base: np.uint64, size: int) -> np.ndarray:
     if have is None or len(have) < size:
         length = max(1 << 16, 1 << (size - 1).bit_length())
         have = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(length - 1, base)]), dtype=np.uint64)
-        if length <= 1 << 22:
+        if length <= 1 << 20:
             _powers[int(base)] = have
     return have[:size]
 

@@ -25,7 +25,7 @@ CAPACITY = 4096
 #: Items of one group, groups that meet in the next round, and tokens that a closed sequence may lack.
 GROUP_ITEMS, FAN_IN, SLACK = 8192, 8, 8
 #: Words that a task keeps the ids of, and the longest that it keeps.
-KEPT, KEPT_LENGTH = 2_000_000, 60
+KEPT, KEPT_LENGTH = 1_000_000, 60
 #: A mark between a word and white space, which the vocabulary splits off.
 LAST_MARK = re.compile(r"[.,](?<=[^\W_][.,])(?=\s|\Z)")
 #: Characters that Python takes for white space and the tokenizer doesn't, and what must keep its case:
@@ -73,9 +73,8 @@ def encode(texts: list[str], path: str) -> list[bytes]:
         b"".join([added[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
         for words, ids in zip(split, found)
     ]
-    if len(known) + len(added) > KEPT:
-        known.clear()
-    known.update((w, i) for w, i in added.items() if len(w) <= KEPT_LENGTH)
+    if len(known) < KEPT:
+        known.update((w, i) for w, i in added.items() if len(w) <= KEPT_LENGTH)
     return out
 
 
