@@ -26,7 +26,7 @@ def _shared(rows: DataFrame, by: list[str]) -> DataFrame:
 
 
 def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that have copies: ``key``, ``keep`` (smallest key of the group) and ``copies``.
+    """The documents that have copies, as ``key``, with ``keep`` (smallest key of the group) and ``copies``.
 
     Texts are equal when they are identical with white space runs as one space;
     null and empty texts are equal. Keys are unique. No input gives no rows.

@@ -55,7 +55,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays, with every text's digest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    groups = exact.duplicate_groups(docs).withColumnRenamed("doc_id", "key")
+    groups = exact.duplicate_groups(docs)
     digests = docs.select("doc_id", F.sha2(exact.one_space("text").cast("binary"), 256).alias("text_sha256"))
     keep = F.coalesce("keep", "doc_id")
     return digests.join(groups, F.col("doc_id") == F.col("key"), "left").select(
