@@ -61,11 +61,12 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     Line 1 of each file is its header and gives no row, as does an empty
     line. Every other line gives one row keyed by ``(file_name, line_no)``;
     repeated records on different lines stay separate rows. The parse is
-    row-local, so it runs where the lines are, with no shuffle.
+    row-local, so it runs where the lines are, with no shuffle. Later filters
+    stay above the generated row, so each line is parsed once.
     """
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
-    fields = F.from_csv(F.col("line"), TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("f")
-    text = body.select("file_name", "line_no", fields).select("file_name", "line_no", "f.*")
+    fields = F.from_csv(F.col("line"), TEXT_SCHEMA.simpleString(), CSV_OPTIONS)
+    text = body.select("file_name", "line_no", F.inline(F.array(fields)))
     return type_record(text, keep=["file_name", "line_no"])
 
 
