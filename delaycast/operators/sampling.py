@@ -50,17 +50,12 @@ def train_test_split(
     With ``key_text`` the split is keyed (hash bucket); without, rows are
     assigned independently at random with the given seed.
     """
+    if key_text is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
     share = weights[0] / (weights[0] + weights[1])
-    if key_text is not None:
-        bucket = split_bucket(key_text)
-        is_train = bucket < F.lit(int(round(share * 100)))
-    else:
-        is_train = F.rand(seed) < F.lit(share)
-    flagged = df.withColumn("_is_train", is_train)
-    return (
-        flagged.where(F.col("_is_train")).drop("_is_train"),
-        flagged.where(~F.col("_is_train")).drop("_is_train"),
-    )
+    is_train = hash_bucket(key_text, SPLIT_SALT, 1_000_000) < F.lit(share * 1_000_000)
+    return df.where(is_train), df.where(~is_train)
 
 
 def random_split_label(seed: int, train_share: float = 0.8) -> Column:

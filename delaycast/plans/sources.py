@@ -65,11 +65,11 @@ CSV_IDENTITY = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Or
 
 
 def flight_csv_by_identity(spark: SparkSession, path: str | list[str]) -> FlightSource:
-    """Headered flight CSV files keyed by ``row_key``: the file and the flight's identity.
+    """Headered flight CSV files keyed by ``row_key``, the flight's identity.
 
-    Exact copies of a record in one file share a key, so they always land
-    in the same split and fold.
+    Copies of a record share a key wherever their files lie, so they always
+    land in the same split and fold.
     """
     rows = read_flight_csv(spark, path)
-    key = F.concat_ws("|", F.col("file_name"), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CSV_IDENTITY])
+    key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CSV_IDENTITY])
     return FlightSource(rows.select(key.alias("row_key"), *[c for c in rows.columns if c != "file_name"]), ("row_key",))
