@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaycast.llm.settle import settle
-
 SPACE = " \t\n\r\f\x0b"
 #: Between a sentence's end (a mark and white space, or a line break) and the next visible character.
 BOUNDARY = r"(?=[^\x20\x09-\x0D])(?<=[.!?][\x20\x09-\x0D]{1,4}|\n[\x20\x09-\x0D]{0,4})"
@@ -31,7 +29,7 @@ def repeated_runs(
     """
     parts = F.transform(sentences(F.col(text)), lambda s: F.btrim(s, F.lit(SPACE)))
     starts = F.sequence(F.lit(0), F.size("parts") - run)
-    runs = settle(
+    runs = (
         docs.select(F.col(key).alias("key"), parts.alias("parts"))
         .select("key", F.posexplode(F.when(F.size("parts") >= run, F.transform(
             starts, lambda i: F.array_join(F.slice("parts", i + 1, run), " ")))))
