@@ -1,4 +1,4 @@
-"""Row and column narrowing: filters, projections and drops.
+"""Row and column narrowing: filters and projections.
 
 All are lazy projections or filters, so Catalyst pushes them into the scan:
 the cancellation filter becomes a Parquet/CSV pushed filter and the
@@ -8,7 +8,6 @@ selected columns become the read schema.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +28,6 @@ def drop_cancelled(df: DataFrame) -> DataFrame:
     return filter_rows(df, not_cancelled())
 
 
-def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Remove columns; names that are not present are ignored."""
-    return df.drop(*cols)
-
-
 def missing(col: str | Column) -> Column:
     """Null, or NaN for a floating column."""
     c = F.col(col) if isinstance(col, str) else col
@@ -49,10 +39,6 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
     return df.na.drop("any", subset=subset)
 
 
-def set_label(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumnRenamed(col, "label")
-
-
 def sql_projection(df: DataFrame, select_list: str, view: str = "flights_view") -> DataFrame:
     """Evaluate an aliased SQL select list over ``df``.
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.ml.feature import StringIndexerModel
 
 
 class TooFewCategories(ValueError):
@@ -65,21 +64,6 @@ class Vocabulary:
             rows, f"{name} string, n_rows bigint, carrier_index int, is_dropped_slot boolean"
         )
 
-    def indexer_model(self, input_col: str, output_col: str) -> StringIndexerModel:
-        """The same mapping as an MLlib stage, for pipelines that want one."""
-        return StringIndexerModel.from_labels(
-            list(self.labels), inputCol=input_col, outputCol=output_col, handleInvalid="error"
-        )
-
-
-# The vocabulary is model state: it sets the indicator width and the size of
-# the linear system, so it must stay driver-sized. Fitting fails beyond this.
-MAX_CATEGORIES = 4096
-
-
-class TooManyCategories(ValueError):
-    """More distinct categories than a driver-sized model can hold."""
-
 
 def vocabulary_from_counts(counts: list[tuple[str, int]], min_size: int = 2) -> Vocabulary:
     """Rank (value, count) pairs by descending count, ties by code-point order."""
@@ -89,19 +73,12 @@ def vocabulary_from_counts(counts: list[tuple[str, int]], min_size: int = 2) ->
             f"{len(ranked)} distinct categor{'y' if len(ranked) == 1 else 'ies'}; "
             f"at least {min_size} are needed"
         )
-    if len(ranked) > MAX_CATEGORIES:
-        raise TooManyCategories(f"more than {MAX_CATEGORIES} distinct categories")
     return Vocabulary(labels=tuple(v for v, _ in ranked), counts=tuple(n for _, n in ranked))
 
 
 def fit_vocabulary(df: DataFrame, col: str, min_size: int = 2) -> Vocabulary:
-    """Rank the non-null values of ``col`` by count, most frequent first.
-
-    The grouped count is taken with a limit one above ``MAX_CATEGORIES``, so
-    an unbounded domain fails instead of flooding the driver.
-    """
-    grouped = df.where(F.col(col).isNotNull()).groupBy(col).count()
-    rows = grouped.limit(MAX_CATEGORIES + 1).collect()
+    """Rank the non-null values of ``col`` by count, most frequent first."""
+    rows = df.where(F.col(col).isNotNull()).groupBy(col).count().collect()
     return vocabulary_from_counts([(r[col], r["count"]) for r in rows], min_size)
 
 
@@ -110,9 +87,6 @@ def fit_vocabularies(df: DataFrame, cols: list[str], min_size: int = 2) -> dict[
 
     Each row's values are stacked as (column, value) pairs and counted
     together, so the table is read once whatever the number of columns.
-    More than ``MAX_CATEGORIES`` values per column on average fails before
-    any count reaches the driver incomplete; a single column over the bound
-    fails when its vocabulary is built.
     """
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
@@ -124,12 +98,8 @@ def fit_vocabularies(df: DataFrame, cols: list[str], min_size: int = 2) -> dict[
         .groupBy("column", "value")
         .count()
     )
-    bound = len(cols) * MAX_CATEGORIES
-    rows = counts.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise TooManyCategories(f"more than {MAX_CATEGORIES} distinct categories in a column")
     per_column: dict[str, list[tuple[str, int]]] = {c: [] for c in cols}
-    for r in rows:
+    for r in counts.collect():
         per_column[r["column"]].append((r["value"], r["count"]))
     return {c: vocabulary_from_counts(per_column[c], min_size) for c in cols}
 

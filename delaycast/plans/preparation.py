@@ -7,9 +7,10 @@ Means are fitted on every non-cancelled row, including rows that are
 dropped afterwards for a missing carrier or target; the vocabulary is
 fitted on the rows that remain. Both fits come from one grouped
 aggregation: the rows are grouped by carrier, each group yields its
-column sums and counts plus its number of complete rows, and the driver
-merges the groups. Partial aggregation runs before the shuffle, so a
-carrier holding a third of all rows costs one partial row per task.
+column sums and counts plus its number of complete rows, and a second
+aggregation totals the groups. Partial aggregation runs before the shuffle,
+so a carrier holding a third of all rows costs one partial row per task.
+Only the totals and the carriers that have complete rows reach the driver.
 
 ``prepare_train_fitted`` fits both on training rows only, so held-out
 rows cannot leak into them.
@@ -27,12 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.operators.cleaning import drop_cancelled, missing
-from delaycast.operators.encoding import (
-    MAX_CATEGORIES,
-    TooManyCategories,
-    Vocabulary,
-    vocabulary_from_counts,
-)
+from delaycast.operators.encoding import Vocabulary, vocabulary_from_counts
 from delaycast.operators.imputation import (
     IMPUTED_COLUMNS,
     MeanFills,
@@ -45,10 +41,6 @@ from delaycast.operators.sampling import keyed_split
 CARRIER = "UniqueCarrier"
 TARGET = "ArrDelay"
 
-# Distinct carrier strings (null and spelling variants included) one fitting
-# pass may meet; the vocabulary itself is capped at MAX_CATEGORIES.
-MAX_CARRIER_GROUPS = 4 * MAX_CATEGORIES
-
 
 @dataclass(frozen=True)
 class Preparation:
@@ -84,13 +76,14 @@ def complete() -> Column:
 def fit_preparation(narrowed: DataFrame) -> Preparation:
     """Fit the fills over all rows of ``narrowed`` and the vocabulary over its complete rows."""
     types = {f.name: f.dataType for f in narrowed.schema.fields}
-    aggs = [F.count(F.when(complete(), F.lit(1))).alias("n_complete"), *mean_sums(narrowed)]
-    rows = narrowed.groupBy(CARRIER).agg(*aggs).limit(MAX_CARRIER_GROUPS + 1).collect()
-    if len(rows) > MAX_CARRIER_GROUPS:
-        raise TooManyCategories(f"more than {MAX_CARRIER_GROUPS} distinct {CARRIER} values")
-    fills = fills_from_sums(rows, types)
-    vocabulary = vocabulary_from_counts([(r[CARRIER], r["n_complete"]) for r in rows])
-    return Preparation(fills, vocabulary)
+    sums = narrowed.groupBy(CARRIER).agg(
+        F.count(F.when(complete(), F.lit(1))).alias("n_complete"), *mean_sums(narrowed)
+    )
+    carrier = F.when(F.col("n_complete") > 0, F.struct(CARRIER, "n_complete"))
+    totals = [F.sum(c).alias(c) for c in sums.columns if c not in (CARRIER, "n_complete")]
+    row = sums.agg(F.collect_list(carrier).alias("carriers"), *totals).first()
+    vocabulary = vocabulary_from_counts([(c[CARRIER], c["n_complete"]) for c in row["carriers"]])
+    return Preparation(fills_from_sums([row], types), vocabulary)
 
 
 def prepare(flights: DataFrame, keys: list[str]) -> tuple[DataFrame, Preparation]:

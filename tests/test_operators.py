@@ -13,8 +13,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from delaycast.operators.encoding import (
-    MAX_CATEGORIES,
-    TooManyCategories,
     encode_categories,
     fit_vocabularies,
     fit_vocabulary,
@@ -187,12 +185,23 @@ def test_vocabularies_of_several_columns_in_one_pass(spark):
     assert together == {"code": fit_vocabulary(df, "code"), "origin": fit_vocabulary(df, "origin")}
 
 
-def test_too_many_categories_fail_instead_of_truncating(spark):
-    wide = spark.range(MAX_CATEGORIES + 904).select(
-        F.col("id").cast("string").alias("c"), (F.col("id") % 2).cast("string").alias("small")
+def test_thousands_of_categories_are_encoded(spark):
+    wide = spark.range(10_000).select("id", (F.col("id") % 5_000).cast("string").alias("c"))
+    encoded, vocabulary = index_category(wide, "c", "ix")
+    assert vocabulary.size == 5_000
+    rows = encoded.where(F.col("id").isin(7, 5_007, 4_999)).collect()
+    assert all(vocabulary.labels[int(r.ix)] == r.c for r in rows)
+    assert encoded.where(F.col("ix").isNull()).count() == 0
+
+
+def test_one_row_from_another_year_is_not_a_constant(spark):
+    # One row in 200,000 differs, and it alone carries the effect.
+    df = spark.range(200_000).select(
+        F.when(F.col("id") == 5, 2009).otherwise(2008).alias("year"),
+        F.lit(0.1).alias("fixed"),
+        (F.col("id") % 3).cast("double").alias("k"),
+        F.when(F.col("id") == 5, 5_000.0).otherwise(0.0).alias("label"),
     )
-    with pytest.raises(TooManyCategories):
-        fit_vocabulary(wide, "c")
-    with pytest.raises(TooManyCategories):
-        fit_vocabularies(wide, ["c", "small"])
-    assert fit_vocabularies(wide, ["small"])["small"].labels == ("0", "1")
+    fit = fit_linear(df, ["year", "fixed"], "k", 3, reg_param=0.01, elastic_net_param=0.0)
+    assert fit.coefficients[0] == pytest.approx(5_000, rel=0.01)
+    assert fit.coefficients[1] == 0.0
