@@ -36,7 +36,7 @@ def run(spark: SparkSession, job: str, inputs: list[str], output: str, parquet:
     if job == "linear":
         fitted = lj.fit_linear_job(source, train_fitted=no_leak)
     else:
-        fitted = tj.fit_tree_job(source, job)
+        fitted = tj.fit_tree_job(source, job, train_fitted=no_leak)
     return fitted.write(output.rstrip("/"))
 
 
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("inputs", nargs="+", help="flight CSV files or folders, then the output folder")
     parser.add_argument("--parquet", action="store_true", help="inputs are a typed flight table keyed by flight_id")
     parser.add_argument(
-        "--no-leak", action="store_true", help="linear job: learn fills and vocabulary from training rows only"
+        "--no-leak", action="store_true", help="learn fills and vocabulary from training rows only"
     )
     args = parser.parse_args(argv)
     if len(args.inputs) < 2:

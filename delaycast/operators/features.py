@@ -90,9 +90,9 @@ def tree_features(prepared: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_split(table: DataFrame, key_text: Column) -> DataFrame:
-    """Add the keyed ``split`` and, for training rows, the keyed ``fold``."""
-    split = split_label(split_bucket(key_text))
+def with_split(table: DataFrame, key_text: Column, split: Column | None = None) -> DataFrame:
+    """Add ``split`` (keyed unless given) and, for training rows, the keyed ``fold``."""
+    split = split_label(split_bucket(key_text)) if split is None else split
     return table.withColumn("split", split).withColumn(
         "fold", F.when(F.col("split") == "train", fold_of(key_text))
     )

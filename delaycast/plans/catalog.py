@@ -6,9 +6,10 @@ Preparation steps, feature tables, splits, learners, whole delay jobs and
 scoring of flights still in the air are all available by name, so a data
 team can run or inspect any stage of the jobs on its own.
 
-Whole jobs write their test predictions and metrics to a fresh folder when
-the session names a shared output folder (``spark.delaycast.outputDir``,
-else ``spark.checkpoint.dir``), and return the written tables.
+Whole jobs write their test predictions and metrics to the folder
+``output``, or else to a fresh one where the session keeps shared files
+(``spark.delaycast.outputDir``, else the checkpoint folder), and return the
+written tables.
 """
 
 from __future__ import annotations
@@ -261,35 +262,28 @@ def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
 # Linear job ----------------------------------------------------------------
 
 
-def _linear_outputs(job: lj.LinearJob, spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame]:
-    folder = output_folder(spark, name)
-    if folder is None:
-        return job.predictions(), job.metrics(spark)
-    return job.write(folder)
-
-
-def delay_linear(spark: SparkSession, folder: str) -> DataFrame:
+def delay_linear(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Test predictions of the cross-validated, refitted elastic net on flights."""
     job = lj.fit_linear_job(_flights(spark, folder))
-    return _linear_outputs(job, spark, "delay_linear")[0]
+    return job.write(output or output_folder(spark, "delay_linear"))[0]
 
 
-def delay_linear_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def delay_linear_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train and test metrics of the linear job."""
     job = lj.fit_linear_job(_flights(spark, folder))
-    return _linear_outputs(job, spark, "delay_linear")[1]
+    return job.write(output or output_folder(spark, "delay_linear"))[1]
 
 
-def delay_linear_no_leak(spark: SparkSession, folder: str) -> DataFrame:
+def delay_linear_no_leak(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The linear job with every fitted value learned from training flights only."""
     job = lj.fit_linear_job(_flights(spark, folder), train_fitted=True)
-    return _linear_outputs(job, spark, "delay_linear_no_leak")[0]
+    return job.write(output or output_folder(spark, "delay_linear_no_leak"))[0]
 
 
-def delay_linear_csv(spark: SparkSession, folder: str) -> DataFrame:
+def delay_linear_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The linear job on raw CSV lines, keyed by file and line."""
     job = lj.fit_linear_job(_lines(spark, folder))
-    return _linear_outputs(job, spark, "delay_linear_csv")[0]
+    return job.write(output or output_folder(spark, "delay_linear_csv"))[0]
 
 
 def fit_elastic_net(
@@ -313,101 +307,98 @@ def linear_refit_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return lj.fit_linear_job(_flights(spark, folder)).coefficients(spark)
 
 
-def score_departures(spark: SparkSession, folder: str) -> DataFrame:
+def score_departures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Arrival-delay predictions for departed flights from the linear job's model."""
     job = lj.fit_linear_job(_flights(spark, folder))
     scored = lj.score_new(job, _table(spark, folder, "departures"), KEY)
-    return _written(scored, spark, "score_departures")
+    return write_and_reload(scored, output or output_folder(spark, "score_departures"))
 
 
 # Tree jobs -----------------------------------------------------------------
 
 
-def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    folder = output_folder(spark, name)
-    if folder is None:
-        return df
-    return write_and_reload(df, f"{folder}/predictions")
-
-
-def _tree_outputs(job: tj.TreeJob, spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame]:
-    folder = output_folder(spark, name)
-    if folder is None:
-        return job.predictions(), job.metrics()
-    return job.write(folder)
+def _tree_outputs(
+    source: FlightSource, kind: str, name: str, output: str | None
+) -> tuple[DataFrame, DataFrame]:
+    folder = output or output_folder(source.rows.sparkSession, name)
+    return tj.fit_tree_job(source, kind).write(folder)
 
 
-def _tree_job(spark: SparkSession, folder: str, kind: str, csv: bool = False) -> tj.TreeJob:
-    source = _lines(spark, folder) if csv else _flights(spark, folder)
-    return tj.fit_tree_job(source, kind)
-
-
-def delay_tree(spark: SparkSession, folder: str) -> DataFrame:
+def delay_tree(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Test predictions of one depth-4 regression tree."""
-    return _tree_outputs(_tree_job(spark, folder, "tree"), spark, "delay_tree")[0]
+    return _tree_outputs(_flights(spark, folder), "tree", "delay_tree", output)[0]
 
 
-def delay_forest(spark: SparkSession, folder: str) -> DataFrame:
+def delay_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Test predictions of a three-tree random forest."""
-    return _tree_outputs(_tree_job(spark, folder, "forest"), spark, "delay_forest")[0]
+    return _tree_outputs(_flights(spark, folder), "forest", "delay_forest", output)[0]
 
 
-def delay_boosted(spark: SparkSession, folder: str) -> DataFrame:
+def delay_boosted(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Test predictions of ten gradient-boosted trees."""
-    return _tree_outputs(_tree_job(spark, folder, "boosted"), spark, "delay_boosted")[0]
+    return _tree_outputs(_flights(spark, folder), "boosted", "delay_boosted", output)[0]
 
 
-def delay_tree_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _tree_outputs(_tree_job(spark, folder, "tree"), spark, "delay_tree")[1]
+def delay_tree_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and test metrics of one depth-4 regression tree."""
+    return _tree_outputs(_flights(spark, folder), "tree", "delay_tree", output)[1]
 
 
-def delay_forest_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _tree_outputs(_tree_job(spark, folder, "forest"), spark, "delay_forest")[1]
+def delay_forest_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and test metrics of a three-tree random forest."""
+    return _tree_outputs(_flights(spark, folder), "forest", "delay_forest", output)[1]
 
 
-def delay_boosted_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _tree_outputs(_tree_job(spark, folder, "boosted"), spark, "delay_boosted")[1]
+def delay_boosted_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and test metrics of ten gradient-boosted trees."""
+    return _tree_outputs(_flights(spark, folder), "boosted", "delay_boosted", output)[1]
 
 
-def delay_tree_csv(spark: SparkSession, folder: str) -> DataFrame:
+def delay_tree_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The tree job on raw CSV lines, keyed by file and line."""
-    return _tree_outputs(_tree_job(spark, folder, "tree", csv=True), spark, "delay_tree_csv")[0]
+    return _tree_outputs(_lines(spark, folder), "tree", "delay_tree_csv", output)[0]
 
 
-def delay_forest_csv(spark: SparkSession, folder: str) -> DataFrame:
+def delay_forest_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The forest job on raw CSV lines, keyed by file and line."""
-    return _tree_outputs(_tree_job(spark, folder, "forest", csv=True), spark, "delay_forest_csv")[0]
+    return _tree_outputs(_lines(spark, folder), "forest", "delay_forest_csv", output)[0]
 
 
-def delay_boosted_csv(spark: SparkSession, folder: str) -> DataFrame:
+def delay_boosted_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The boosted job on raw CSV lines, keyed by file and line."""
-    return _tree_outputs(_tree_job(spark, folder, "boosted", csv=True), spark, "delay_boosted_csv")[0]
+    return _tree_outputs(_lines(spark, folder), "boosted", "delay_boosted_csv", output)[0]
+
+
+def _fitted_trees(spark: SparkSession, folder: str, kind: str) -> tj.TreeJob:
+    """The learner fitted once, without validation; its rows are no longer persisted."""
+    job = tj.fit_tree_job(_flights(spark, folder), kind, validate=False)
+    job.release()
+    return job
 
 
-def _score_departures_with(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    job = _tree_job(spark, folder, kind)
-    scored = tj.score_new(job, _table(spark, folder, "departures"), KEY)
-    return _written(scored, spark, f"score_departures_{kind}")
+def _score_departures_with(spark: SparkSession, folder: str, kind: str, output: str | None) -> DataFrame:
+    scored = tj.score_new(_fitted_trees(spark, folder, kind), _table(spark, folder, "departures"), KEY)
+    return write_and_reload(scored, output or output_folder(spark, f"score_departures_{kind}"))
 
 
-def score_departures_tree(spark: SparkSession, folder: str) -> DataFrame:
+def score_departures_tree(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Arrival-delay predictions for departed flights from the tree job's model."""
-    return _score_departures_with(spark, folder, "tree")
+    return _score_departures_with(spark, folder, "tree", output)
 
 
-def score_departures_forest(spark: SparkSession, folder: str) -> DataFrame:
+def score_departures_forest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Arrival-delay predictions for departed flights from the forest job's model."""
-    return _score_departures_with(spark, folder, "forest")
+    return _score_departures_with(spark, folder, "forest", output)
 
 
-def score_departures_boosted(spark: SparkSession, folder: str) -> DataFrame:
+def score_departures_boosted(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Arrival-delay predictions for departed flights from the boosted job's model."""
-    return _score_departures_with(spark, folder, "boosted")
+    return _score_departures_with(spark, folder, "boosted", output)
 
 
 def fit_regression_tree(spark: SparkSession, folder: str) -> DataFrame:
     """One tree fitted on all training flights; each training row with its leaf and prediction."""
-    job = _tree_job(spark, folder, "tree")
+    job = _fitted_trees(spark, folder, "tree")
     job.learner_model.setLeafCol("leaf")
     train = job.scored().where(F.col("split") == "train")
     return train.select("flight_id", "label", F.col("leaf").cast("int").alias("leaf"), "prediction")
@@ -415,9 +406,9 @@ def fit_regression_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The trees of a three-tree forest fitted on training flights: weight, depth, nodes."""
-    return tj.tree_summary(_tree_job(spark, folder, "forest"), spark)
+    return tj.tree_summary(_fitted_trees(spark, folder, "forest"), spark)
 
 
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """The ten boosted trees fitted on training flights: weight, depth, nodes."""
-    return tj.tree_summary(_tree_job(spark, folder, "boosted"), spark)
+    return tj.tree_summary(_fitted_trees(spark, folder, "boosted"), spark)

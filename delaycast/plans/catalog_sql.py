@@ -165,21 +165,3 @@ SELECT kept.flight_id, kept.split, kept.UniqueCarrier, kept.ArrDelay,
 FROM kept CROSS JOIN fills LEFT JOIN vocab v ON kept.UniqueCarrier = v.UniqueCarrier
 WHERE kept.UniqueCarrier IS NOT NULL AND kept.ArrDelay IS NOT NULL AND NOT isnan(kept.ArrDelay)
 """
-
-# Query name -> SQL of its result.
-CATALOG_SQL = {
-    "clock_minutes": CLOCK_MINUTES_SQL,
-    "departure_clock_mean": DEPARTURE_CLOCK_MEAN_SQL,
-    "drop_cancelled": DROP_CANCELLED_SQL,
-    "conform_schema": CONFORM_SCHEMA_SQL,
-    "keyed_split": KEYED_SPLIT_SQL,
-    "fold_assignment": FOLD_ASSIGNMENT_SQL,
-    "prep_row_counts": PREP_ROW_COUNTS_SQL,
-    "imputation_means": IMPUTATION_MEANS_SQL,
-    "impute_mean": IMPUTE_MEAN_SQL,
-    "clean_flights": CLEAN_FLIGHTS_SQL,
-    "carrier_vocabulary": CARRIER_VOCABULARY_SQL,
-    "metrics_report": METRICS_REPORT_SQL,
-    "prepare_departures": PREPARE_DEPARTURES_SQL,
-    "prepare_train_fitted": PREPARE_TRAIN_FITTED_SQL,
-}

@@ -1,11 +1,10 @@
 """Where jobs write their results, and shared output helpers.
 
-Jobs write test predictions and metrics as Parquet to a folder given by
-the caller. Catalog queries pick a fresh folder under the session setting
-``spark.delaycast.outputDir``, or else under the shared
-``spark.checkpoint.dir`` the cluster names; with neither set they return
-their results without writing. A written table is read back, so the
-returned frame no longer carries the job's lineage.
+Jobs write test predictions and metrics as Parquet. The folder is the
+caller's, or else a fresh one under the session setting
+``spark.delaycast.outputDir`` or under the shared checkpoint folder. A
+written table is read back, so the returned frame no longer carries the
+job's lineage.
 """
 
 from __future__ import annotations
@@ -20,11 +19,15 @@ from delaycast.functions.metrics import metric_columns
 OUTPUT_DIR_SETTING = "spark.delaycast.outputDir"
 
 
-def output_folder(spark: SparkSession, job: str) -> str | None:
-    """A new folder for one run of ``job``, or None when no shared folder is configured."""
-    base = spark.conf.get(OUTPUT_DIR_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job``; fails when the session names no shared folder."""
+    base = (
+        spark.conf.get(OUTPUT_DIR_SETTING, None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not base:
-        return None
+        raise ValueError(f"nowhere to write {job}: give an output folder or set {OUTPUT_DIR_SETTING}")
     return f"{base.rstrip('/')}/delaycast/{job}-{uuid.uuid4().hex}"
 
 

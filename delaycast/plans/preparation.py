@@ -36,7 +36,7 @@ from delaycast.operators.imputation import (
     fills_from_sums,
     mean_sums,
 )
-from delaycast.operators.sampling import keyed_split
+from delaycast.operators.sampling import split_bucket, split_label
 
 CARRIER = "UniqueCarrier"
 TARGET = "ArrDelay"
@@ -99,15 +99,16 @@ def prepare(flights: DataFrame, keys: list[str]) -> tuple[DataFrame, Preparation
 
 
 def prepare_train_fitted(
-    flights: DataFrame, keys: list[str], key_text: Column
+    flights: DataFrame, keys: list[str], key_text: Column, split: Column | None = None
 ) -> tuple[DataFrame, Preparation]:
     """As ``prepare``, but means and vocabulary come from training rows only.
 
-    Rows are split by the keyed hash before anything is fitted. The result
+    Rows are split by ``split``, or else by the keyed hash, before anything is fitted. The result
     also carries ``split``; a test carrier absent from the training
     vocabulary gets a null ``carrier_index`` (and a null indicator vector).
     """
-    narrowed = keyed_split(narrow(flights, keys), key_text).drop("bucket")
+    split = split_label(split_bucket(key_text)) if split is None else split
+    narrowed = narrow(flights, keys).withColumn("split", split)
     state = fit_preparation(narrowed.where(F.col("split") == "train"))
     return state.clean(narrowed, keys, extra=["split"]), state
 

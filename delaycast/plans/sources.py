@@ -14,16 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions.hashing import id_key, line_key
+from delaycast.plans.preparation import Preparation, prepare, prepare_train_fitted
 from delaycast.sources.csv import parse_flight_lines, read_flight_csv
 from delaycast.sources.record import conform_schema
 
 
 @dataclass(frozen=True)
 class FlightSource:
-    """Typed flight rows, the names of their key columns and the key's text."""
+    """Typed flight rows, the names of their key columns and the key's text.
+
+    ``carry`` names further columns that stay beside every row and are never
+    features. ``split`` says 'train' or 'test' from keys and carried columns;
+    without it the key's hash decides.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
+    carry: tuple[str, ...] = ()
+    split: Column | None = None
+
+    @property
+    def kept(self) -> list[str]:
+        return [*self.keys, *self.carry]
 
     def key_text(self) -> Column:
         if self.keys == ("flight_id",):
@@ -33,6 +45,14 @@ class FlightSource:
         return F.concat_ws(":", *[F.col(k).cast("string") for k in self.keys])
 
 
+def prepare_source(source: FlightSource, train_fitted: bool = False) -> tuple[DataFrame, Preparation]:
+    """Prepared rows of ``source`` and the fitted state, learned from all rows or from training rows only."""
+    if not train_fitted:
+        return prepare(source.rows, source.kept)
+    prepared, state = prepare_train_fitted(source.rows, source.kept, source.key_text(), source.split)
+    return prepared.drop("split"), state
+
+
 def keyed_table(df: DataFrame, keys: tuple[str, ...] = ("flight_id",)) -> FlightSource:
     """Bind a typed table (record columns plus key columns) to the record schema.
 

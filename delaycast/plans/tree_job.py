@@ -1,28 +1,32 @@
 """The tree delay jobs: prepare, validate one learner on two folds, refit, score.
 
     keyed flights -> preparation (one grouped scan) -> tree model table
-    -> keyed split and folds -> feature vectors
-    -> CrossValidator over [scaler, learner] with the keyed folds, refit on train
+    -> split and folds -> feature vectors, placed and ordered by row key
+    -> [scaler, learner] fitted on all training rows and, to validate the
+       settings, on each fold's complement, side by side
     -> predictions of every assembled row (one projection) -> metrics per split
 
-The grid has one point, so validation cannot change the model; it is run
-because the job reports the held-out score of its settings. The train rows
-are persisted while the three fits run, then released.
+MLlib samples rows by their place, so rows are placed by a hash of their key
+over a fixed number of partitions and ordered there: the same rows and
+settings give the same model on any cluster. The assembled rows are
+persisted while the fits and the scoring pass over them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from delaycast.operators.features import (
     TREE_DENSE,
     as_vector,
+    assemble,
     feature_array,
     null_feature,
     tree_features,
@@ -30,36 +34,33 @@ from delaycast.operators.features import (
 )
 from delaycast.operators.trees import LEARNERS, fit_pipeline
 from delaycast.plans.outputs import split_metrics, write_and_reload
-from delaycast.plans.preparation import Preparation, prepare, prepare_new
-from delaycast.plans.sources import FlightSource
+from delaycast.plans.preparation import Preparation, prepare_new
+from delaycast.plans.sources import FlightSource, prepare_source
+
+FOLDS = (0, 1)
 
 
 @dataclass
 class TreeJob:
-    """Fitted state and outputs of one run of a tree job."""
+    """Fitted state and outputs of one run of a tree job.
+
+    The assembled rows stay persisted until ``write`` or ``release``; later
+    reads compute them again.
+    """
 
     kind: str
     source: FlightSource
     preparation: Preparation
     assembled: DataFrame  # keys, label, features (vector), split, fold
-    left_out: DataFrame  # prepared rows with a null feature
-    validated: CrossValidatorModel
-
-    @property
-    def model(self):
-        """The refitted pipeline: scaler, then the learner's model."""
-        return self.validated.bestModel
+    model: PipelineModel  # scaler, then the learner's model
+    fold_rmse: list[float] = field(default_factory=list)  # empty when not validated
 
     @property
     def learner_model(self):
         return self.model.stages[-1]
 
-    @property
-    def avg_rmse(self) -> float:
-        return float(self.validated.avgMetrics[0])
-
     def scored(self) -> DataFrame:
-        """Every assembled row with its prediction."""
+        """Every assembled row of known carrier with its prediction."""
         return self.model.transform(self.assembled)
 
     def predictions(self) -> DataFrame:
@@ -71,64 +72,65 @@ class TreeJob:
         """Train and test metrics of the refitted model: one grouped aggregate."""
         return split_metrics(self.scored())
 
+    def fold_scores(self) -> DataFrame:
+        """Held-out ``rmse`` of the job's settings on each ``fold`` of the training rows."""
+        rows = [(fold, rmse) for fold, rmse in zip(FOLDS, self.fold_rmse)]
+        return self.assembled.sparkSession.createDataFrame(rows, "fold int, rmse double")
+
     def write(self, folder: str) -> tuple[DataFrame, DataFrame]:
-        """Write test predictions and metrics under ``folder``; return them read back."""
-        predictions = write_and_reload(self.predictions(), f"{folder}/predictions")
-        metrics = write_and_reload(self.metrics().coalesce(1), f"{folder}/metrics")
+        """Write test predictions, metrics and fold scores under ``folder``; return the first two read back."""
+        try:
+            predictions = write_and_reload(self.predictions(), f"{folder}/predictions")
+            metrics = write_and_reload(self.metrics().coalesce(1), f"{folder}/metrics")
+            write_and_reload(self.fold_scores().coalesce(1), f"{folder}/validation")
+        finally:
+            self.release()
         return predictions, metrics
 
+    def release(self) -> None:
+        self.assembled.unpersist()
 
-def tree_table(source: FlightSource) -> tuple[DataFrame, Preparation]:
+
+def tree_table(source: FlightSource, train_fitted: bool = False) -> tuple[DataFrame, Preparation]:
     """The keyed tree model table with split and fold, and its preparation state."""
-    keys = list(source.keys)
-    prepared, state = prepare(source.rows, keys)
-    return with_split(tree_features(prepared, keys), source.key_text()), state
+    prepared, state = prepare_source(source, train_fitted)
+    return with_split(tree_features(prepared, source.kept), source.key_text(), source.split), state
 
 
-def assemble_vectors(table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows with all features as ``features`` (an MLlib vector), and the rows left out."""
-    bad = null_feature(TREE_DENSE)
-    assembled = table.where(~bad).select(
-        *keys, "label", as_vector(feature_array(TREE_DENSE)).alias("features"), "split", "fold"
-    )
-    return assembled, table.where(bad)
+def place_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` hashed by ``keys`` over the session's shuffle partitions and ordered within them."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys, "label", "features")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has task slots.
+def fit_tree_job(
+    source: FlightSource, kind: str = "tree", train_fitted: bool = False, validate: bool = True
+) -> TreeJob:
+    """Fit the learner ``kind`` ('tree', 'forest' or 'boosted') on the training rows.
 
-    The tree learners pass over the persisted train rows once per tree
-    level, per tree and per fold, so every slot should hold a share. A scan
-    of a few large row groups yields fewer partitions than slots; only then
-    are the rows spread, by one round-robin shuffle. Large inputs already
-    have more partitions than slots and are left as they are.
+    ``validate`` also scores its settings on two folds. ``train_fitted``
+    learns fills and vocabulary from training rows only; test rows of a
+    carrier outside that vocabulary are left out.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def fit_tree_job(source: FlightSource, kind: str = "tree", parallelism: int = 2) -> TreeJob:
-    """Prepare, validate the learner ``kind`` ('tree', 'forest' or 'boosted') on two folds, refit."""
-    keys = list(source.keys)
-    table, state = tree_table(source)
-    assembled, left_out = assemble_vectors(table, keys)
-    train = spread(assembled.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pipeline = fit_pipeline(LEARNERS[kind]())
-        validator = CrossValidator(
-            estimator=pipeline,
-            estimatorParamMaps=ParamGridBuilder().build(),
-            evaluator=RegressionEvaluator(metricName="rmse"),
-            foldCol="fold",
-            numFolds=2,
-            parallelism=parallelism,
-        )
-        validated = validator.fit(train)
-    finally:
-        train.unpersist()
-    return TreeJob(kind, source, state, assembled, left_out, validated)
+    table, state = tree_table(source, train_fitted)
+    known = table.where(F.col("UniqueCarrierIndex").isNotNull())
+    rows, _ = assemble(known, TREE_DENSE, [*source.kept, "split", "fold"])
+    placed = place_by_key(rows, list(source.keys))
+    assembled = placed.withColumn("features", as_vector("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = assembled.where(F.col("split") == "train")
+
+    def fit(rows: DataFrame) -> PipelineModel:
+        return fit_pipeline(LEARNERS[kind]()).fit(rows)
+
+    def held_out_rmse(fold: int) -> float:
+        model = fit(train.where(F.col("fold") != fold))
+        return RegressionEvaluator(metricName="rmse").evaluate(model.transform(train.where(F.col("fold") == fold)))
+
+    with ThreadPoolExecutor(len(FOLDS) + 1) as pool:
+        target = inheritable_thread_target(source.rows.sparkSession)
+        scores = [pool.submit(target(held_out_rmse), fold) for fold in FOLDS if validate]
+        model = pool.submit(target(fit), train).result()
+        return TreeJob(kind, source, state, assembled, model, [s.result() for s in scores])
 
 
 def score_new(job: TreeJob, rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from delaycast.operators.features import LINEAR_DENSE, null_feature
 from delaycast.plans import catalog
 from delaycast.plans import linear_job as lj
 from delaycast.plans import tree_job as tj
-from delaycast.plans.sources import flight_table
+from delaycast.plans.sources import FlightSource, flight_table
 
 
 @pytest.fixture(scope="module")
@@ -119,9 +119,18 @@ def test_linear_beats_the_training_mean(spark, small):
     assert test_rmse < _mean_baseline_rmse(scored)
 
 
-@pytest.mark.parametrize("kind", ["tree", "boosted"])
-def test_a_repeat_run_gives_the_same_predictions(spark, small, kind):
+@pytest.mark.parametrize("kind", ["tree", "forest", "boosted"])
+def test_the_model_depends_on_the_rows_alone(spark, small, kind):
     source = flight_table(spark, f"{small}/flights.parquet")
-    first = tj.fit_tree_job(source, kind).predictions().collect()
-    second = tj.fit_tree_job(source, kind).predictions().collect()
-    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    shuffled = FlightSource(source.rows.repartition(3, "Dest").sortWithinPartitions("Distance"), source.keys)
+    first = tj.fit_tree_job(source, kind, validate=False).predictions().collect()
+    second = tj.fit_tree_job(shuffled, kind, validate=False).predictions().collect()
+    np.testing.assert_allclose(np.array(sorted(map(tuple, first))), np.array(sorted(map(tuple, second))), rtol=1e-9)
+
+
+def test_a_job_writes_its_predictions_metrics_and_fold_scores(spark, small, tmp_path):
+    predictions = catalog.delay_tree(spark, small, f"{tmp_path}/tree")
+    assert spark.read.parquet(f"{tmp_path}/tree/predictions").count() == predictions.count() > 0
+    assert spark.read.parquet(f"{tmp_path}/tree/metrics").count() == 2
+    folds = spark.read.parquet(f"{tmp_path}/tree/validation").collect()
+    assert sorted(r.fold for r in folds) == [0, 1] and all(r.rmse > 0 for r in folds)
