@@ -35,14 +35,18 @@ from delaycast.operators.features import (
 from delaycast.operators.imputation import IMPUTED_COLUMNS, apply_fills, fit_mean_fills
 from delaycast.operators.linear import pool, solve_elastic_net
 from delaycast.operators.sampling import fold_of, keyed_split as keyed_split_rows, random_split_label
+from delaycast.plans import evaluation, selected
 from delaycast.plans import linear_job as lj
 from delaycast.plans import tree_job as tj
+from delaycast.plans.loading import load_flight_lines
 from delaycast.plans.outputs import output_folder, split_metrics, write_and_reload
 from delaycast.plans.preparation import narrow, prepare, prepare_new
 from delaycast.plans.preparation import prepare_train_fitted as prepare_train_fitted_rows
 from delaycast.plans.sources import FlightSource, flight_lines, flight_table
+from delaycast.plans.selected import WITH_TAXI_OUT
 from delaycast.sources.csv import parse_flight_lines
 from delaycast.sources.record import conform_schema as conform_record
+from delaycast.streaming import departures_stream, start_scoring
 
 log = logging.getLogger(__name__)
 
@@ -314,6 +318,51 @@ def score_departures(spark: SparkSession, folder: str, output: str | None = None
     return write_and_reload(scored, output or output_folder(spark, "score_departures"))
 
 
+def score_departures_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Arrival-delay predictions for departures read as a stream of files, by the linear job's model.
+
+    The model is fitted before the stream starts. Given the same ``output``
+    again, the stream goes on with the files that are new since.
+    """
+    output = output or output_folder(spark, "score_departures_stream")
+    job = lj.fit_linear_job(_flights(spark, folder))
+    arriving = departures_stream(spark, f"{folder.rstrip('/')}/departures*.parquet")
+    predictions = f"{output}/predictions"
+    start_scoring(job, arriving, predictions, f"{output}/progress", available_now=True).awaitTermination()
+    return spark.read.parquet(predictions)
+
+
+def delay_linear_select(
+    spark: SparkSession, folder: str, select_list: str = WITH_TAXI_OUT, output: str | None = None
+) -> DataFrame:
+    """Test predictions of the linear job on the features that an SQL select list yields."""
+    return selected.run(_flights(spark, folder), select_list, output or output_folder(spark, "delay_linear_select"))
+
+
+# Evaluation and loading ----------------------------------------------------
+
+
+def compare_learners(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The four learners ranked on the same held-out flights."""
+    return evaluation.compare_learners(_flights(spark, folder), output or output_folder(spark, "compare_learners"))
+
+
+def backtest_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the linear job on each year, trained on the years before it."""
+    return evaluation.backtest_by_year(_flights(spark, folder))
+
+
+def delay_error_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of the linear job by carrier, origin, destination and month."""
+    return evaluation.error_slices(_flights(spark, folder))
+
+
+def load_flight_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Raw CSV lines as a typed table without repeated records; malformed lines are set aside."""
+    lines = _table(spark, folder, "flight_lines")
+    return load_flight_lines(lines, output or output_folder(spark, "load_flight_files"))
+
+
 # Tree jobs -----------------------------------------------------------------
 
 

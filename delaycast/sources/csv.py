@@ -55,19 +55,21 @@ def type_record(text_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def parse_flight_lines(lines: DataFrame) -> DataFrame:
-    """Parse a table of raw CSV lines ``(file_name, line_no, line)``.
+def split_flight_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The 29 fields of each record in ``(file_name, line_no, line)`` as text, with the ``keep`` columns.
 
     Line 1 of each file is its header and gives no row, as does an empty
-    line. Every other line gives one row keyed by ``(file_name, line_no)``;
-    repeated records on different lines stay separate rows. The parse is
-    row-local, so it runs where the lines are, with no shuffle. Later filters
-    stay above the generated row, so each line is parsed once.
+    line. The fields come from a generator, which later filters cannot pass,
+    so each line is split once.
     """
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
     fields = F.from_csv(F.col("line"), TEXT_SCHEMA.simpleString(), CSV_OPTIONS)
-    text = body.select("file_name", "line_no", F.inline(F.array(fields)))
-    return type_record(text, keep=["file_name", "line_no"])
+    return body.select("file_name", "line_no", *(keep or []), F.inline(F.array(fields)))
+
+
+def parse_flight_lines(lines: DataFrame) -> DataFrame:
+    """Typed records of raw CSV lines, one per record line, keyed by ``(file_name, line_no)``."""
+    return type_record(split_flight_lines(lines), keep=["file_name", "line_no"])
 
 
 def read_flight_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
