@@ -126,6 +126,28 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Another start of its own. And an end.", 3), 3: (rows[2][1], 0), 4: ("", 0)}
 
 
+def test_sentences_join_to_the_text():
+    for text in [*filter(None, TEXTS), " Lead.  Two!\n\nThree?\x0b ", "a.b. c.\nd", "\n\n", "no end"]:
+        assert "".join(passages.sentences(text)) == text
+    assert passages.sentences("One. Two!\n Three.four\nfive") == ["One. ", "Two!\n ", "Three.four\n", "five"]
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    random = np.random.default_rng(8)
+    lines = [f"Line {i} {'long ' * (i % 9)}ends. " for i in range(12)] + ["Yes. ", "No.\n"]
+    texts = ["".join(random.choice(lines, random.integers(0, 30))) for _ in range(40)]
+    seen, want = set(), set()
+    for i, text in enumerate(texts):
+        parts = [s.strip() for s in re.findall(r"[^.]+\.\s*", text)]
+        for a in range(len(parts)):
+            b = next((b for b in range(a + 2, len(parts) + 1) if sum(map(len, parts[a:b])) >= 80), None)
+            if b:
+                want |= {(i, a, b)} if tuple(parts[a:b]) in seen else set()
+                seen.add(tuple(parts[a:b]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert want and {tuple(r) for r in passages.repeated_runs(docs).collect()} == want
+
+
 def test_every_participant_is_once_the_assistant(spark):
     turns = [(1, 0, "system", "Rules."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, None, None), (2, 0, "system", "x")]
     rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
