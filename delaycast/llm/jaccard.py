@@ -166,6 +166,27 @@ def _costs(summaries: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(rows.get(i, empty)) for i in range(PIECES)), np.uint8)
 
 
+def thinned(numbers: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures and the sets they belong to, with few sets left under each.
+
+    What exceeds a small bucket is taken out and tied to the bucket's first set by a
+    signature of their own, once for each two sets. So a group of near copies, however
+    large, sends only a few rows of each batch to one place.
+    """
+    order = np.argsort(numbers, kind="stable")
+    ordered = numbers[order]
+    begins = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    count = np.diff(begins, append=len(ordered))
+    place = np.arange(len(ordered)) - np.repeat(begins, count)
+    beyond = place > BUCKET
+    if not beyond.any():
+        return numbers, owner
+    held = owner[order]
+    ties = np.unique(np.stack([np.repeat(held[begins], count)[beyond], held[beyond]]), axis=1)
+    tie = mix(mix(ties[0].view(np.uint64)) + ties[1].view(np.uint64)) & ~np.uint64(1)
+    return np.concatenate([ordered[~beyond], tie, tie]), np.concatenate([held[~beyond], *ties])
+
+
 def _indexed(rows: DataFrame, cost: np.ndarray, width: int, least: int) -> DataFrame:
     """Rows of ``signature`` and ``set``; a task indexes equal sets once."""
     table = cost.tobytes()
@@ -180,9 +201,9 @@ def _indexed(rows: DataFrame, cost: np.ndarray, width: int, least: int) -> DataF
                     seen.add(number)
                     numbers.append(signatures(values, cost, least))
                     sets.append((number, len(numbers[-1])))
-            owner = np.repeat(np.array([s for s, _ in sets], np.int64), [n for _, n in sets])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(numbers).astype(np.int64)), pa.array(owner)], ["signature", "set"])
+            owner = np.repeat(np.array([s for s, _ in sets], np.int64), np.array([n for _, n in sets], np.int64))
+            signature, owner = thinned(np.concatenate(numbers), owner)
+            yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(owner)], ["signature", "set"])
 
     return rows.select("text").mapInArrow(index, "signature bigint, set bigint")
 
