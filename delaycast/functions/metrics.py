@@ -4,8 +4,8 @@ All are plain SQL aggregates, so a metrics table is one partial + final
 aggregation whatever the data size. ``label`` is the observation and
 ``pred`` the prediction. The ``*_swapped`` forms give the numbers obtained
 when the two arguments are passed the wrong way round to a metrics class
-that expects (prediction, observation): they are kept because the original
-job reported them. A zero denominator gives null.
+that expects (prediction, observation), so that they can be compared with
+reports made that way. A zero denominator gives null.
 """
 
 from __future__ import annotations

@@ -2,8 +2,7 @@
 
 Keyed assignment hashes a row key, so it is reproducible across runs,
 partitionings and cluster sizes, and needs neither a sort nor a shuffle.
-The seeded random split reproduces the original unkeyed holdout for
-callers that have no key.
+The seeded random split is for callers that have no key.
 """
 
 from __future__ import annotations
