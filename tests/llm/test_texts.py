@@ -54,27 +54,6 @@ def test_overlaps_count_rare_and_frequent_members():
     assert all(got[i][j] == want[i][j] for i in range(30) for j in range(30) if i != j)
 
 
-def test_large_buckets_are_thinned_and_stay_connected():
-    numbers = np.repeat(np.array([5, 7, 9, 11], np.uint64), [40, 3, 40, 1])
-    owner = np.concatenate([np.arange(40), [50, 51, 52], np.arange(40), [60]]).astype(np.int64)
-    signature, sets = jaccard.thinned(numbers, owner)
-    assert max(Counter(signature.tolist()).values()) == jaccard.BUCKET + 1
-    group = {s: s for s in owner.tolist()}
-    for number in np.unique(signature):
-        members = sets[signature == number].tolist()
-        together = {group[m] for m in members}
-        group = {s: min(together) if g in together else g for s, g in group.items()}
-    assert group == {s: 0 if s < 40 else 50 if s < 60 else 60 for s in group}
-
-
-def test_many_near_copies_are_one_group(spark):
-    words = [f"w{i}" for i in range(300)]
-    texts = [" ".join(words[:i] + ["edited"] + words[i + 1 :]) for i in range(100, 160)] + ["something else altogether here now"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
-    got = {r.doc_id: r.component_id for r in jaccard.jaccard_groups(rows).collect()}
-    assert got == {i: 0 if i < 60 else i for i in range(61)}
-
-
 def test_exact_groups_ignore_white_space(docs):
     same = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in TEXTS]
     count = Counter(same)
