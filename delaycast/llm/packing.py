@@ -2,8 +2,10 @@
 
 Documents are tokenised where they lie; from there on only piece lengths move.
 Groups of pieces are packed best fit, nearly full sequences are closed, and the
-underfull ones go as single items into the next round, which packs fewer groups,
-until one group is left. Each round passes on a small part of its input.
+underfull ones go as single items into the next round, in as many groups as they
+need. That ends with one group, or once a round leaves most of its items: such
+lengths don't fill a sequence in any group, so their sequences stay as they are.
+No group ever grows with the corpus.
 """
 
 from __future__ import annotations
@@ -14,16 +16,20 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.llm.settle import settle
 
 CAPACITY = 4096
-#: Items of one group, groups that meet in the next round, and tokens that a closed sequence may lack.
-GROUP_ITEMS, FAN_IN, SLACK = 8192, 8, 8
+#: Items of one group on average, tokens that a closed sequence may lack, and the share of its items that
+#: a round may leave for another one to follow.
+GROUP_ITEMS, SLACK, MOST_LEFT = 8192, 8, 0.75
 #: Words that a task keeps the ids of, and the longest that it keeps.
 KEPT, KEPT_LENGTH = 1_000_000, 60
 #: A mark between a word and white space, which the vocabulary splits off.
@@ -132,28 +138,29 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _pack_groups(items: DataFrame, groups: int, capacity: int, least: int) -> DataFrame:
-    """Items packed within each of ``groups`` groups; bins of ``least`` tokens and more are ``closed``."""
+def _pack_groups(items: DataFrame, groups: int, capacity: int) -> DataFrame:
+    """Items packed within each of ``groups`` groups, a row for each bin."""
 
     def pack(table: pa.Table) -> pa.Table:
-        piece = table.schema.field("members").type.value_type.field("piece").type
-        member = pa.struct([("piece", pa.struct([(f.name, f.type) for f in piece])), ("offset", pa.int64())])
-        types = pa.int64(), pa.list_(pa.field("element", member)), pa.bool_()
-        members = table.column("members").to_pylist()
         sizes = table.column("size").to_pylist()
-        out = []
-        for items_of_bin in best_fit(sizes, capacity):
-            inside, used = [], 0
-            for item in items_of_bin:
-                inside += [{"piece": m["piece"], "offset": m["offset"] + used} for m in members[item]]
-                used += sizes[item]
-            out.append((used, inside, used >= least))
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*out), types)], ["size", "members", "closed"])
+        bins = best_fit(sizes, capacity)
+        ends = [list(accumulate(sizes[item] for item in items_of_bin)) for items_of_bin in bins]
+        order = np.concatenate(bins)
+        before = np.concatenate(ends) - np.array(sizes)[order]
+        # the members move as Arrow data: as Python objects they would take many times the memory
+        members = table.column("members").combine_chunks().take(pa.array(order))
+        counts = pc.list_value_length(members).to_numpy()
+        piece, offset = members.flatten().flatten()
+        piece = pa.StructArray.from_arrays(piece.flatten(), [f.name for f in piece.type])
+        member = pa.StructArray.from_arrays([piece, pc.add(offset, pa.array(np.repeat(before, counts)))], ["piece", "offset"])
+        until = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, bins)])]
+        inside = pa.ListArray.from_arrays(pa.array(until, pa.int32()), member, pa.list_(pa.field("element", member.type)))
+        return pa.table([pa.array([end[-1] for end in ends], pa.int64()), inside], ["size", "members"])
 
     members = items.schema["members"].dataType.simpleString()
     return (
         items.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-        .groupBy("group").applyInArrow(pack, f"size bigint, members {members}, closed boolean")
+        .groupBy("group").applyInArrow(pack, f"size bigint, members {members}")
     )
 
 
@@ -169,12 +176,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     item = F.array(F.struct(F.struct(*pieces.columns).alias("piece"), F.lit(0).cast("bigint").alias("offset")))
     items = pieces.select(F.col("length").alias("size"), item.alias("members"))
     done, items = [items.where(F.col("size") == capacity)], items.where(F.col("size") < capacity)
-    groups = math.ceil(items.count() / GROUP_ITEMS)
-    while groups:
-        packed = settle(_pack_groups(items, groups, capacity, capacity - SLACK if groups > 1 else 0))
-        done.append(packed.where("closed").drop("closed"))
-        items = packed.where("not closed").drop("closed")
-        groups = math.ceil(groups / FAN_IN) if groups > 1 else 0
+    left = items.count()
+    while left:
+        groups = math.ceil(left / GROUP_ITEMS)
+        bins = settle(_pack_groups(items, groups, capacity))
+        full = F.col("size") >= capacity - SLACK
+        items = bins.where(~full)
+        before, left = left, items.count() if groups > 1 else 0
+        if left > MOST_LEFT * before:
+            left = 0
+        done.append(bins.where(full) if left else bins)
     bins = done[0]
     for more in done[1:]:
         bins = bins.union(more)

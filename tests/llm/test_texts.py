@@ -110,6 +110,27 @@ def test_packing_places_every_token_once(docs):
         assert r.ids_crc32 == zlib.crc32(np.array(part, "<u4").tobytes())
 
 
+def test_packing_groups_stay_small_when_lengths_fill_no_sequence(spark, monkeypatch):
+    pack, group_sizes = packing._pack_groups, []
+
+    def watched(items, groups, *rest):
+        group_sizes.append(items.count() / groups)
+        return pack(items, groups, *rest)
+
+    monkeypatch.setattr(packing, "GROUP_ITEMS", 50)
+    monkeypatch.setattr(packing, "_pack_groups", watched)
+    pieces = spark.range(600).select("id", F.when(F.col("id") % 3 > 0, 2500).otherwise(300).alias("length"))
+    taken = {}
+    for r in packing.pack_pieces(pieces).collect():
+        taken.setdefault(r.sequence_id, []).append((r.offset, r.length, r.id))
+    assert max(group_sizes) <= 50
+    assert sorted(i for spans in taken.values() for _, _, i in spans) == list(range(600))
+    for spans in taken.values():
+        ends = [0] + [offset + length for offset, length, _ in sorted(spans)]
+        assert [offset for offset, _, _ in sorted(spans)] == ends[:-1] and ends[-1] <= 4096
+    assert 400 <= len(taken) <= 404
+
+
 def test_word_ids_are_those_of_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["a., b. don't 'S x_, y", "ΑΣ, ΑΣ. İ K.", "a\x1cb", "<|ENDOFTEXT|> <|endoftext|>, z", "½, x.́ y", "한국, 각."]
