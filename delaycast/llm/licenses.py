@@ -1,4 +1,4 @@
-"""Find licences named in texts by ordered signature rules.
+"""Find licences that texts name, abbreviate or quote, by ordered signature rules.
 
 A rule is a regular expression over a text's lower-case words, with the licence it
 shows, a keyword or phrase without which it can't match, and a place in the order. Where one
@@ -21,7 +21,9 @@ LICENSES = [
     ("lgpl", "library general", "gnu library general public license|library general public license"),
     ("gfdl", "free documentation", "gnu free documentation license|free documentation license"),
     ("gpl", "general public license", "gnu general public license|general public license"),
-    ("gpl", "gpl", "gnu gpl|gpl"),
+    ("agpl", "agpl", "(?:gnu )?agpl(?:v?[0-9])?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl(?:v?[0-9])?"),
+    ("gpl", "gpl", "(?:gnu )?gpl(?:v?[0-9])?"),
     ("apache", "apache", "apache software license|apache license|apache public license"),
     ("mit", "mit licen", "mit licen[sc]e"),
     ("mit", "mit x11", "mit x11 license"),
@@ -83,7 +85,80 @@ RESERVED = [
     ("proprietary", "proprietary", 0.6, "(?:proprietary and confidential|proprietary license)"),
     ("no-redistribution", "redistribution", 0.6, "redistribution (?:is )?(?:prohibited|not permitted|forbidden)"),
 ]
-GENERAL = r"licen[sc]e|gpl|\bcc|creative commons|public domain|reserved|proprietary|redistribution|wtfpl"
+#: What a text must hold for any rule to match.
+GENERAL = (
+    r"licen[sc]e|gpl|\bcc|creative ?commons|public domain|reserved|proprietary|redistribution|wtfpl|apache|bsd"
+    r"|hereby granted|under (?:the )?(?:mit|epl)\b|\bmpl|\bepl v|cddl|eupl|odbl|held liable|the fuck you|openssl project|waived all"
+)
+
+#: SPDX identifiers in lower-case words, with their licences; the names above find those of Creative Commons.
+SPDX = [
+    ("mit", "mit(?: 0)?"), ("apache", "apache [12] [01]"), ("bsd", "0bsd|bsd [1-4] clause"), ("isc", "isc"), ("x11", "x11"),
+    ("gpl", "gpl [1-3] 0"), ("lgpl", "lgpl [23] [01]"), ("agpl", "agpl [13] 0"), ("gfdl", "gfdl 1 [1-3]"),
+    ("mpl", "mpl [12] [01]"), ("epl", "epl [12] 0"), ("cddl", "cddl 1 [01]"), ("cpl", "cpl 1 0"), ("eupl", "eupl 1 [0-2]"),
+    ("artistic", "artistic [12] 0"), ("zlib", "zlib"), ("boost", "bsl 1 0"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"),
+    ("psf", "(?:psf|python) 2 0"), ("php", "php 3 01?"), ("ruby", "ruby"), ("openssl", "openssl"), ("ms-pl", "ms pl"),
+    ("ms-rl", "ms rl"), ("ofl", "ofl 1 [01]"), ("odbl", "odbl 1 0"), ("odc-by", "odc by 1 0"), ("ncsa", "ncsa"),
+    ("postgresql", "postgresql"), ("busl", "busl 1 1"), ("afl", "afl [1-3] [0-2]"), ("osl", "osl [1-3] [01]"),
+    ("upl", "upl 1 0"), ("sspl", "sspl 1 0"), ("elastic", "elastic 2 0"), ("curl", "curl"), ("vim", "vim"), ("json", "json"),
+]
+#: The SPDX mark and up to five identifiers before another one of the same expression. Optional parts stand one
+#: after the other, as a pattern that looks back can't repeat parts of varying length.
+SPDX_BEFORE = "spdx license identifier " + 5 * (
+    "(?:[^ ]{1,20}(?: [0-9]{1,2})?(?: [0-9]{1,2})?(?: clause| only| or later)?"
+    "(?: with [^ ]{1,20} (?:[^ ]{1,20} )?(?:exception|note)(?: [0-9])?(?: [0-9])?)? (?:or|and) )?"
+)
+
+#: Abbreviations, addresses and sentences of the licences' own texts: licence, keyword, how sure, and pattern.
+#: "mit" is also a German word, so it counts only in wordings that German lacks.
+SIGNATURES = [
+    ("mit", "mit licensed", 0.8, "mit licensed"),
+    ("mit", "under mit", 0.8, "(?:licensed|released|distributed|published|available) under mit"),
+    ("mit", "under the mit", 0.8, "(?:licensed|released|distributed|published|available) under the mit"),
+    ("mit", "mit style", 0.7, "mit style licen[sc]e"),
+    ("mit", "mit or apache", 0.8, "mit or(?= apache)"),
+    ("mit", "or mit", 0.8, "(?<=apache 2 0 )or mit"),
+    ("mit", "opensource org licenses mit", 0.9, "opensource org licenses mit(?: license)?(?: php| html)?"),
+    ("mit", "permission is hereby granted free of charge", 0.95,
+     "permission is hereby granted free of charge to any person obtaining a copy"
+     "(?! of the )(?! of this software and associated documentation files the software to deal with )"
+     "(?: of this software and associated documentation files)?"),
+    ("ncsa", "to deal with the software", 0.95,
+     "permission is hereby granted free of charge to any person obtaining a copy"
+     " of this software and associated documentation files the software to deal with the software"),
+    ("boost", "person or organization obtaining", 0.95,
+     "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("ofl", "copy of the font software", 0.95,
+     "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("bsd", "bsd", 0.8, "0bsd|bsd [0-4] clause|[0-4] clause bsd|bsd licensed|bsd (?:style|like|type) licen[sc]e"),
+    ("bsd", "bsd licen", 0.8, "(?:modified|revised|original) bsd licen[sc]e|bsd licence"),
+    ("bsd", "redistribution and use in source and binary forms", 0.95,
+     "redistribution and use in source and binary forms(?: with or without modification)?(?: are permitted)?"),
+    ("isc", "for any purpose with or without fee is hereby granted provided", 0.95,
+     "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("bsd", "for any purpose with or without fee is hereby granted the", 0.95,
+     "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software"),
+    ("apache", "apache", 0.8,
+     "apache ?(?:version |v)?2(?: 0)? licen[sc]ed?|apache licensed|apache (?:version |v)?2 0(?! (?:[0-9]|web|http|server|module))"),
+    ("apache", "apache org licenses", 0.9, "apache org licenses(?: license [12] [01])?"),
+    ("apache", "unless required by applicable law or agreed to in writing", 0.9,
+     "unless required by applicable law or agreed to in writing software distributed under the license"),
+    ("mpl", "mpl", 0.8, "mpl (?:version |v)?[12] [01]|mozilla org mpl|copy of the mpl"),
+    ("epl", "epl v", 0.8, "epl v(?:ersion )?[12] 0"),
+    ("epl", "under the epl", 0.8, "under the epl"),
+    ("cddl", "cddl", 0.8, "cddl"),
+    ("eupl", "eupl", 0.8, "eupl"),
+    ("odbl", "odbl", 0.8, "odbl"),
+    ("zlib", "authors be held liable for any damages arising from the use", 0.95,
+     "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "free and unencumbered", 0.95, "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "do what the fuck you want to", 0.95, "do what the fuck you want to(?: public license)?"),
+    ("openssl", "openssl project", 0.8, "software developed by the openssl project"),
+    ("cc0", "waived all copyright", 0.9, "waived all copyright and related or neighbou?ring rights"),
+    ("cc0", "creativecommons org publicdomain zero", 0.9, "creativecommons org publicdomain zero"),
+    *((f"cc-{kind}", "creativecommons org licenses", 0.9, f"creativecommons org licenses {kind.replace('-', ' ')}(?: [1-4] [05])?")
+      for kind in ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by")),
+]
 
 #: Phrases that always count as a mention, with their labels.
 PHRASES = {
@@ -95,16 +170,18 @@ PHRASES = {
 
 
 def rules() -> list[dict]:
-    """All rules in their order: every wording of every licence, then the reservations."""
+    """All rules in their order: every wording of every licence, SPDX identifiers, signatures, then the reservations."""
     named = [
         {"label": label, "keyword": keyword, "weight": weight,
          "pattern": wording.replace("NAME", f"(?:{names})").replace("VERSION", VERSION)}
         for weight, wording in WORDINGS for label, keyword, names in LICENSES
     ]
-    reserved = [{"label": a, "keyword": b, "weight": c, "pattern": d} for a, b, c, d in RESERVED]
+    # the name is looked for first, as looking back from every word would be slow
+    spdx = [(label, "spdx license identifier", 0.99, f"(?:{name})(?<={SPDX_BEFORE}(?:{name}))") for label, name in SPDX]
+    others = [{"label": a, "keyword": b, "weight": c, "pattern": d} for a, b, c, d in spdx + SIGNATURES + RESERVED]
     return [
         rule | {"place": place, "pattern": f"(?<![^ ])(?:{rule['pattern']})(?![^ ])"}
-        for place, rule in enumerate(named + reserved)
+        for place, rule in enumerate(named + others)
     ]
 
 

@@ -88,6 +88,28 @@ def test_license_places_equal_brute_force(docs):
     assert len(licenses.rules()) > 200
 
 
+def test_licenses_are_found_without_their_full_names(spark):
+    # notices made up for the test, after the usual wordings
+    notices = [
+        ("// SPDX-License-Identifier: MIT", "mit"), ("# SPDX-License-Identifier: Apache-2.0", "apache"),
+        ("SPDX-License-Identifier: BSD-3-Clause", "bsd"), ("SPDX-License-Identifier: MPL-2.0", "mpl"),
+        ("SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR MIT", "gpl,mit"),
+        ("SPDX-License-Identifier: ISC\nLoads files and curl output", "isc"),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0 OR Zlib", "apache,mit,zlib"),
+        ("Under LGPL v2.1.", "lgpl"), ("It is AGPL software", "agpl"), ("GPLv3 only", "gpl"), ("Code: Apache 2.0", "apache"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software", "mit"),
+        ("Redistribution and use in source and binary forms, with or without\n# modification, are permitted", "bsd"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+         " granted, provided that", "isc"),
+        ("Released under MIT.", "mit"), ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"),
+        ("See https://www.apache.org/licenses/LICENSE-2.0", "apache"), ("released under the MIT license", "mit"),
+        ("Wir fahren mit Apache 2.0.55 und mit der License mit", ""), ("They won 2-0 in the EPL", ""),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id int, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()}
+    assert [(text, found[i]) for i, (text, _) in enumerate(notices)] == notices
+
+
 def test_packing_places_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing._tokenizer(path)
