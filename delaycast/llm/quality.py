@@ -15,11 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of each label and characters of each text that a model is fitted on.
-SAMPLE_ROWS, SAMPLE_CHARS = 3000, 1500
+SAMPLE_ROWS, SAMPLE_CHARS = 3000, 32768
 DICTIONARY_BYTES, LEVEL, CHUNK = 768 * 1024, 6, 2048
 
 
@@ -100,14 +100,24 @@ def fit_texts(good: list[str], bad: list[str], good_share: float) -> QualityMode
     return QualityModel(*words, *logistic(x, label, weight))
 
 
+def _from_all_over(text: Column, key: Column, chars: int) -> Column:
+    """The whole text, or of one longer than ``chars`` so many characters in parts that hashes choose from all over it."""
+    size = min(CHUNK, chars)
+    parts = F.sequence(F.lit(0), F.floor((F.length(text) - 1) / size).cast("int"))
+    drawn = F.slice(F.array_sort(F.transform(parts, lambda i: F.struct(F.xxhash64(key, i).alias("order"), i.alias("part")))), 1, chars // size)
+    kept = F.transform(F.array_sort(drawn["part"]), lambda i: F.substring(text, i * size + 1, F.lit(size)))
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(kept, "\n"))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                 label: str = "quality", rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> QualityModel:
     """Fit a model on labelled documents: ``labels`` holds ``key`` and ``label``, 1 good and 0 bad.
 
     The texts come from at most ``rows`` documents of each label, those with the
-    smallest hashes of their keys, and at most ``chars`` characters of each; the
-    share of good ones comes from all labels. Without any labels every text gets
-    the probability one half.
+    smallest hashes of their keys. They count whole, or if longer than ``chars``
+    with parts from all over them, so that a model fits in memory. The share of good
+    ones comes from all labels. Without any labels every text gets the probability
+    one half.
     """
     marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     counts = dict(marked.groupBy("label").count().collect())
@@ -115,8 +125,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     chosen = marked.where("label = 1").orderBy(order, "key").limit(rows).union(
         marked.where("label = 0").orderBy(order, "key").limit(rows))
     texts = (
-        docs.select(F.col(key).alias("key"), F.substring(F.col(text), 1, chars).alias("text"))
-        .join(F.broadcast(chosen), "key").where("text is not null").orderBy(order, "key").collect()
+        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        .join(F.broadcast(chosen), "key").where("text is not null")
+        .select("key", "label", _from_all_over(F.col("text"), F.col("key"), chars).alias("text"))
+        .orderBy(order, "key").collect()
     )
     good, bad = ([r["text"] for r in texts if r["label"] == value] for value in (1, 0))
     total = sum(counts.values())

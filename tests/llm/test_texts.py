@@ -213,6 +213,20 @@ def test_quality_separates_held_out_texts(spark, data_root):
     assert unlabelled.probability(0.1) == pytest.approx(0.5)
 
 
+@pytest.mark.parametrize("chars", [quality.SAMPLE_CHARS, 4096])
+def test_quality_learns_from_what_stands_late_in_texts(spark, chars):
+    # made-up words: all texts begin alike, and only their later lines differ by label
+    rng = np.random.default_rng(5)
+    begin, good, bad = ([f"{kind}{i * 7919 % 1000}" for i in range(200)] for kind in ("start", "fine", "junk"))
+    lines = lambda words, n: "\n".join(" ".join(rng.choice(words, 8)) for _ in range(n))
+    rows = [(i, lines(begin, 40) + "\n" + lines(good if i % 2 else bad, 80), i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    model = quality.fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"), chars=chars)
+    new = spark.createDataFrame([(0, lines(bad, 50)), (1, lines(good, 50))], "doc_id int, text string")
+    scores = {r.doc_id: r.score for r in quality.score_quality(new, model).collect()}
+    assert scores[0] < 0.2 and scores[1] > 0.8
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
