@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import exact, jaccard, licenses, mixing, packing, pages, passages, perspectives, quality, vectors
+from delaycast.llm import (
+    alignment, exact, jaccard, language, licenses, mixing, packing, pages, passages, perspectives, quality, vectors,
+)
 
-TOKENIZER_FILE = "word_bpe_49k.json"
+TOKENIZER_FILE, BYTE_LEVEL_FILE, PIECES_FILE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 GOOD_FROM = 0.3
 
 
@@ -22,9 +24,9 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +88,18 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path())
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the documents with a known one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.fit_languages(docs.where(~held))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held.alias("held_out"), F.coalesce("language", F.lit("und")).alias("lang_pred"), "score", "accepted")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer's tokens match in each document."""
+    docs = _table(spark, folder, "documents")
+    return alignment.align_tokens(docs, tokenizer_path(BYTE_LEVEL_FILE), tokenizer_path(PIECES_FILE))
