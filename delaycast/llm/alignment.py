@@ -7,8 +7,8 @@ pairs belong together.
 
 Spans of characters or bytes that the tokenizers report are coarse cuts: tokens that
 end inside a character, such as bytes of a rare letter, get their ends from their own
-bytes. Neither vocabulary joins a word to a space or line break after it, so texts
-are tokenised in such chunks, and a chunk seen before needs no second look.
+bytes. Neither vocabulary joins a word to a space, line break, full stop or comma after it, so
+texts are tokenised in such chunks, and a chunk seen before needs no second look.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,16 @@ from pyspark.sql import functions as F
 
 from delaycast.llm.settle import settle
 
-#: A chunk starts with the space or line break between two words; other white space stays inside.
-CHUNK = re.compile(r".\s*\S*(?:\s\s+\S*|[^\S \n]\S*|\s+\Z)*", re.DOTALL)
+#: A chunk starts with the space or line break between two words; other white space stays inside. A full stop or comma
+#: between a Latin letter and the next chunk is one of its own.
+_LETTER = "[a-zA-ZÀ-ÖØ-öø-ɏ]"
+CHUNK = re.compile(
+    rf"(?<={_LETTER})[.,](?=[ \n]\S|\Z)|.\s*(?:[^\s.,]+|(?<!{_LETTER})[.,]|[.,](?![ \n]\S|\Z))*(?:\s\s+\S*|[^\S \n]\S*|\s+\Z)*", re.DOTALL)
 #: Chunks and links that a task keeps, documents tokenised at a time, and pairs of ids in a block of documents.
-KEPT_CHUNKS, KEPT_LINKS, SLICE, BLOCK_PAIRS = 300_000, 4_000_000, 64, 2_000_000
+KEPT_CHUNKS, KEPT_LINKS, SLICE, BLOCK_PAIRS = 600_000, 8_000_000, 64, 2_000_000
 SPACE_MARK = "▁"
+#: Links of a group from which equal ones are counted instead of listed.
+LARGE_GROUP = 64
 
 
 def byte_characters() -> dict[str, int]:
@@ -45,12 +50,22 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _put(array: np.ndarray, at: int, values) -> np.ndarray:
+    """``array`` with ``values`` from ``at`` on, enlarged if need be."""
+    until = at + len(values)
+    if until > len(array):
+        array = np.concatenate([array, np.empty((max(until, len(array)), *array.shape[1:]), array.dtype)])
+    if until > at:
+        array[at:until] = values
+    return array
+
+
 class Aligner:
     """Aligned tokens of text chunks, numbered as they appear.
 
     ``sizes`` holds of each chunk the tokens of both kinds, groups and links, or -1
-    throughout if a tokenizer changes its bytes. Its distinct links lie in ``pairs``
-    between ``begins`` of it and the next one, ``times`` says how often each occurs.
+    throughout if a tokenizer changes its bytes. Its links lie in ``pairs``
+    between ``begins`` of it and the next one, ``times`` says how often each counts.
     """
 
     def __init__(self, byte_level: str, pieces: str):
@@ -65,6 +80,7 @@ class Aligner:
         self.one_bytes = {
             i: bytes(characters[c] for c in token) for token, i in self.one.get_vocab(with_added_tokens=False).items()}
         self.other_bytes = {i: self._piece_bytes(self.other.id_to_piece(i)) for i in range(self.other.get_piece_size())}
+        self.single = {i for i in self.other_bytes if self.other.is_byte(i)}
         self.forget()
 
     def _piece_bytes(self, piece: str) -> bytes:
@@ -76,76 +92,103 @@ class Aligner:
         self.known: dict[str, int] = {}
         self.sizes = np.empty((1024, 4), np.int64)
         self.texts: list[str] = []
-        self.begins, self.pairs, self.times = [0], np.empty(1024, np.int64), np.empty(1024, np.int64)
+        self.begins, self.pairs, self.times = np.zeros(1024, np.int64), np.empty(1024, np.int64), np.empty(1024, np.int64)
 
-    def _one_ends(self, chunk: str, spans: list[tuple[int, int]], ids: list[int]) -> list[int]:
+    def _one_ends(self, chunk: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
         """The byte after each token, from character offsets where it ends with a character."""
-        at = None if chunk.isascii() else [0, *accumulate(len(c.encode("utf-8", "replace")) for c in chunk)]
-        ends, last = [], 0
-        for i, (_, end) in enumerate(spans):
-            inside = i + 1 < len(spans) and spans[i + 1][0] < end
-            last = last + len(self.one_bytes[ids[i]]) if inside else at[end] if at else end
+        if chunk.isascii():
+            return [end for _, end in spans]
+        at = [0, *accumulate([len(c.encode("utf-8", "replace")) for c in chunk])]
+        ends, last, begins = [], 0, [begin for begin, _ in spans[1:]]
+        for token, (_, end), after in zip(ids, spans, [*begins, len(chunk)]):
+            last = last + len(self.one_bytes[token]) if after < end else at[end]
             ends.append(last)
         return ends
 
-    def _other_ends(self, pieces: list, lead: int) -> list[int]:
-        """The byte after each piece, from its span unless it is a single byte of a character."""
+    def _other_ends(self, ids: list[int], spans: list[tuple[int, int]], before: int) -> list[int]:
+        """The byte after each piece, from its span unless it is one byte of a character; the spans start at ``before``."""
         ends, last = [], 0
-        for piece in pieces:
-            last = last + 1 if piece.piece.startswith("<0x") else piece.end + lead
+        for piece, (begin, end) in zip(ids, spans):
+            last = last + 1 if piece in self.single else end - before
             ends.append(last)
         return ends
 
-    def _add(self, chunk: str, encoding, pieces: list) -> None:
-        ids, others = encoding.ids, [p.id for p in pieces]
+    def _groups(self, chunk: str, one: tuple, other: tuple, before: int) -> tuple[tuple[int, ...], str, list[int], list]:
+        """Sizes, text and links of one chunk, from ids and spans of both kinds of token, and which links count often."""
+        (ids, spans), (others, other_spans) = one, other
         data = chunk.encode("utf-8", "replace")
-        links: Counter = Counter()
-        if b"".join([self.one_bytes[i] for i in ids]) != data or b"".join([self.other_bytes[i] for i in others]) != data:
-            size, text = (-1, -1, -1, -1), ""
-        else:
-            lead = 1 if chunk[0] == " " else 0
-            ends, other_ends = self._one_ends(chunk, encoding.offsets, ids), self._other_ends(pieces, lead)
-            groups, total, i, j = [], 0, 0, 0
-            for cut in sorted(set(ends) & set(other_ends)):
-                a, b = ends.index(cut, i) + 1, other_ends.index(cut, j) + 1
-                left, right = ids[i:a], others[j:b]
-                total += len(left) * len(right)
+        if (b"".join([self.one_bytes[i] for i in ids]) != data or b"".join([self.other_bytes[i] for i in others]) != data):
+            return (-1, -1, -1, -1), "", [], []
+        ends, other_ends = self._one_ends(chunk, ids, spans), self._other_ends(others, other_spans, before)
+        groups, links, often = [], [], []
+        i = j = first = other_first = total = 0
+        last = ends[-1]
+        end = 0
+        while end != last:
+            end, other_end = ends[i], other_ends[j]
+            while end != other_end:
+                if end < other_end:
+                    i += 1
+                    end = ends[i]
+                else:
+                    j += 1
+                    other_end = other_ends[j]
+            if i == first and j == other_first:
+                a, b = ids[i], others[j]
+                total += 1
+                links.append(a << 32 | b)
+                groups.append(f"{a}|{b}")
+            else:
+                left, right = ids[first : i + 1], others[other_first : j + 1]
+                size = len(left) * len(right)
+                total += size
                 groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                counts = Counter(right).items()
-                for x, n in Counter(left).items():
-                    for y, m in counts:
-                        links[x << 32 | y] += n * m
-                i, j = a, b
-            size, text = (len(ids), len(others), len(groups), total), ";".join(groups)
-        number, begin = len(self.texts), self.begins[-1]
-        if number == len(self.sizes):
-            self.sizes = np.concatenate([self.sizes, np.empty_like(self.sizes)])
-        while begin + len(links) > len(self.pairs):
-            self.pairs, self.times = (np.concatenate([x, np.empty_like(x)]) for x in (self.pairs, self.times))
-        self.sizes[number] = size
-        self.texts.append(text)
-        self.pairs[begin : begin + len(links)] = list(links)
-        self.times[begin : begin + len(links)] = list(links.values())
-        self.begins.append(begin + len(links))
-        self.known[chunk] = number
+                if size <= LARGE_GROUP:
+                    links += [a << 32 | b for a in left for b in right]
+                else:
+                    counts = Counter(right).items()
+                    for a, n in Counter(left).items():
+                        often += [(len(links) + k, n * m) for k, (_, m) in enumerate(counts)]
+                        links += [a << 32 | b for b, _ in counts]
+            i, j = i + 1, j + 1
+            first, other_first = i, j
+        return (len(ids), len(others), len(groups), total), ";".join(groups), links, often
 
     def learn(self, chunks: list[str]) -> None:
         """Tokenise and align new chunks."""
         encodings = self.one.encode_batch(chunks, add_special_tokens=False)
-        # the second tokenizer puts a space before what it reads: in place of the chunk's own, or to be left out again
-        plain = [c[1:] if c[0] == " " else c for c in chunks]
-        for chunk, encoding, found in zip(chunks, encodings, self.other.encode(plain, num_threads=1, return_type="proto")):
-            pieces = list(found.pieces)
-            self._add(chunk, encoding, pieces if chunk[0] == " " else pieces[1:])
+        # the second tokenizer puts a space before what it reads: in place of the chunk's own, or to be left out
+        # again together with a line break, which keeps it from the chunk
+        spaced = [c[0] == " " for c in chunks]
+        others = self.other.encode([c[1:] if s else "\n" + c for c, s in zip(chunks, spaced)],
+                                   num_threads=1, return_type="offset_mapping", return_bytes=True)
+        sizes, links, lengths, often = [], [], [], []
+        for chunk, space, encoding, other in zip(chunks, spaced, encodings, others):
+            ids, spans = other["ids"], other["offsets"]
+            size, text, new, repeated = self._groups(
+                chunk, (encoding.ids, encoding.offsets), (ids, spans) if space else (ids[2:], spans[2:]), -1 if space else 1)
+            often += [(len(links) + k, n) for k, n in repeated]
+            sizes.append(size)
+            self.texts.append(text)
+            links += new
+            lengths.append(len(new))
+        number, begin = len(self.known), int(self.begins[len(self.known)])
+        self.known.update(zip(chunks, range(number, number + len(chunks))))
+        self.sizes = _put(self.sizes, number, sizes)
+        self.begins = _put(self.begins, number + 1, begin + np.cumsum(lengths))
+        self.pairs = _put(self.pairs, begin, links)
+        self.times = _put(self.times, begin, np.ones(len(links), np.int64))
+        for k, n in often:
+            self.times[begin + k] = n
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[tuple[int, ...], str, np.ndarray, np.ndarray]]:
         """Of each text the sizes, the digest of its groups, its distinct links and how often each occurs."""
-        if len(self.texts) > KEPT_CHUNKS or self.begins[-1] > KEPT_LINKS:
+        if len(self.texts) > KEPT_CHUNKS or self.begins[len(self.texts)] > KEPT_LINKS:
             self.forget()
         split = [CHUNK.findall(" " + text) if text else [] for text in texts]
         if new := list(dict.fromkeys(c for chunks in split for c in chunks if c not in self.known)):
             self.learn(new)
-        begins = np.array(self.begins)
+        begins = self.begins
         for chunks in split:
             numbers = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
             sizes = self.sizes[numbers]
