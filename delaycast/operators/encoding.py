@@ -6,14 +6,18 @@ only one partial count per task. The distinct values are the category
 domain, which also sets the indicator width, so they are model state and
 are brought to the driver like any fitted model.
 
-Applying the vocabulary is a literal map lookup and an array expression:
-no join and no shuffle.
+Applying the vocabulary needs no join and no shuffle: a value's hash chooses one
+of many small literal maps, and indicators are sparse vectors, so a row costs the
+same with ten categories as with ten thousand.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,19 +44,12 @@ class Vocabulary:
     def index_of(self, col: str | Column) -> Column:
         """Index as a double, null for a null or unknown value."""
         c = F.col(col) if isinstance(col, str) else col
-        mapping = F.create_map(
-            *[x for i, label in enumerate(self.labels) for x in (F.lit(label), F.lit(float(i)))]
-        )
-        return F.when(c.isNotNull(), F.try_element_at(mapping, c))
-
-    def indicators(self, index: str | Column) -> Column:
-        """Array of K-1 doubles: 1.0 at the index, 0.0 elsewhere; index K-1 is all zeros.
-
-        A null index (unknown category) gives a null array."""
-        idx = F.col(index) if isinstance(index, str) else index
-        zeros = F.array_repeat(F.lit(0.0), self.size - 1)
-        hot = F.transform(zeros, lambda x, i: F.when(i.cast("double") == idx, F.lit(1.0)).otherwise(x))
-        return F.when(idx.isNotNull(), hot)
+        maps: list[dict[str, float]] = [{} for _ in self.labels]
+        for i, label in enumerate(self.labels):
+            maps[zlib.crc32(label.encode()) % self.size][label] = float(i)
+        found = F.from_json(F.lit(json.dumps(maps)), "array<map<string,double>>")
+        own = F.get(found, (F.crc32(c.cast("binary")) % self.size).cast("int"))
+        return F.when(c.isNotNull(), F.try_element_at(own, c))
 
     def to_frame(self, spark: SparkSession, name: str = "UniqueCarrier") -> DataFrame:
         """``name, n_rows, carrier_index, is_dropped_slot`` with one row per category."""
@@ -117,20 +114,26 @@ def index_category(
 
 
 def one_hot(df: DataFrame, index_col: str, vocabulary: Vocabulary, output_col: str) -> DataFrame:
-    """Add the dropped-last indicators (K-1 doubles) of the category index ``index_col``."""
-    return df.withColumn(output_col, vocabulary.indicators(index_col))
+    """Add the indicators of the category index ``index_col`` as a sparse vector of K-1 slots.
+
+    The slot of the index is 1; index K-1 has none. A null index (unknown
+    category) gives a null vector.
+    """
+    # The number of categories is given with the column, so that fitting reads no rows.
+    categories = {"ml_attr": {"type": "nominal", "name": index_col, "num_vals": vocabulary.size}}
+    known = df.withMetadata(index_col, categories)
+    encoder = OneHotEncoder(inputCol=index_col, outputCol=output_col, dropLast=True)
+    return encoder.fit(known).transform(known)
 
 
 def encode_categories(df: DataFrame, cols: list[str]) -> tuple[DataFrame, dict[str, Vocabulary]]:
     """Fit and apply index and indicators for each of ``cols`` as one unit.
 
     Adds ``{col}Index`` and ``{col}_vector`` per column. All vocabularies
-    come from one grouped count; applying them is a single projection.
+    come from one grouped count; applying them is a projection.
     """
     vocabs = fit_vocabularies(df, cols)
-    encoded = df.select(
-        "*",
-        *[vocabs[c].index_of(c).alias(f"{c}Index") for c in cols],
-        *[vocabs[c].indicators(vocabs[c].index_of(c)).alias(f"{c}_vector") for c in cols],
-    )
+    encoded = df.select("*", *[vocabs[c].index_of(c).alias(f"{c}Index") for c in cols])
+    for c in cols:
+        encoded = one_hot(encoded, f"{c}Index", vocabs[c], f"{c}_vector")
     return encoded, vocabs

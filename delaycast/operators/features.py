@@ -2,9 +2,8 @@
 
 A model table holds the row key, the label and the feature columns in
 vector order: dense scalars, the carrier index, then the carrier's
-dropped-last indicator slots. Feature arrays are built with column
-expressions and turned into MLlib vectors with ``array_to_vector``, all
-inside the JVM. Scaling divides each slot by its training sample standard
+dropped-last indicator slots. Feature vectors are sparse where that is shorter,
+so a row never costs a slot for every carrier. Scaling divides each slot by its training sample standard
 deviation without centring, so indicator zeros stay zero.
 """
 
@@ -12,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from delaycast.functions.clock import clock_to_minutes, pair_mean
@@ -110,20 +110,28 @@ def null_feature(dense: Sequence[str]) -> Column:
     return flag
 
 
-def feature_array(dense: Sequence[str]) -> Column:
-    """Dense scalars as doubles, the carrier index, then the indicator slots."""
-    return F.concat(F.array(*[F.col(c).cast("double") for c in [*dense, INDEX]]), F.col(INDICATORS))
+def assemble_features(df: DataFrame, columns: Sequence[str], output_col: str = "features") -> DataFrame:
+    """Join number and vector columns, in this order, into one MLlib vector, sparse where that is shorter.
+
+    Vector columns carry their size, as those of ``one_hot`` do. A null gives
+    NaN in its slots, so the caller leaves such rows out or ignores what a
+    model makes of them.
+    """
+    return VectorAssembler(inputCols=list(columns), outputCol=output_col, handleInvalid="keep").transform(df)
 
 
-def assemble(table: DataFrame, dense: Sequence[str], carry: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split ``table`` into assembled rows and the rows left out for a null feature.
+def assemble(
+    table: DataFrame, dense: Sequence[str], carry: Sequence[str], left_out: Observation | None = None
+) -> DataFrame:
+    """``carry`` columns, ``label`` and ``features`` of the rows without a null feature.
 
-    Assembled rows are ``carry`` columns, ``label`` and ``features``
-    (array<double>). Both outputs are lazy filters of the same input.
+    The features are the dense scalars, the carrier index and its indicators.
+    Once the rows were computed, ``left_out`` holds the number of other rows as ``rows``.
     """
     bad = null_feature(dense)
-    assembled = table.where(~bad).select(*carry, "label", feature_array(dense).alias("features"))
-    return assembled, table.where(bad)
+    if left_out:
+        table = table.observe(left_out, F.count(F.when(bad, 1)).alias("rows"))
+    return assemble_features(table.where(~bad), [*dense, INDEX, INDICATORS]).select(*carry, "label", "features")
 
 
 def feature_names(dense: Sequence[str], labels: Sequence[str], prefix: str = "carrier=") -> list[str]:
@@ -131,26 +139,7 @@ def feature_names(dense: Sequence[str], labels: Sequence[str], prefix: str = "ca
     return [*dense, INDEX] + [prefix + label for label in list(labels)[:-1]]
 
 
-def as_vector(features: str | Column = "features") -> Column:
-    f = F.col(features) if isinstance(features, str) else features
-    return array_to_vector(f)
-
-
-def scale_array(features: str | Column, std: Sequence[float]) -> Column:
-    """Slot j divided by ``std[j]``, or 0.0 where ``std[j]`` is 0; no centring."""
-    f = F.col(features) if isinstance(features, str) else features
-    inverse = F.array(*[F.lit(1.0 / s if s > 0 else 0.0) for s in std])
-    return F.zip_with(f, inverse, lambda x, w: x * w)
-
-
-def assemble_features(
-    df: DataFrame, scalars: Sequence[str], arrays: Sequence[str] = (), output_col: str = "features"
-) -> DataFrame:
-    """Concatenate scalar columns, then array columns, into one MLlib vector of doubles.
-
-    A row with a null scalar or array gets a null vector, so the caller can
-    leave it out (see ``assemble``) instead of failing the whole job.
-    """
-    parts = [F.array(*[F.col(c).cast("double") for c in scalars]), *[F.col(a) for a in arrays]]
-    complete = ~null_feature([*scalars, *arrays])
-    return df.withColumn(output_col, F.when(complete, as_vector(F.concat(*parts))))
+def scale_features(df: DataFrame, std: Sequence[float], input_col: str, output_col: str) -> DataFrame:
+    """Add the vector ``input_col`` with slot j divided by ``std[j]``, or 0.0 where ``std[j]`` is 0; no centring."""
+    inverse = Vectors.dense([1.0 / s if s > 0 else 0.0 for s in std])
+    return ElementwiseProduct(scalingVec=inverse, inputCol=input_col, outputCol=output_col).transform(df)

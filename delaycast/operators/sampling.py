@@ -50,17 +50,8 @@ def train_test_split(
     assigned independently at random with the given seed.
     """
     if key_text is None:
-        train, test = df.randomSplit(list(weights), seed)
+        train, test = df.randomSplit([float(w) for w in weights], seed)
         return train, test
     share = weights[0] / (weights[0] + weights[1])
     is_train = hash_bucket(key_text, SPLIT_SALT, 1_000_000) < F.lit(share * 1_000_000)
     return df.where(is_train), df.where(~is_train)
-
-
-def random_split_label(seed: int, train_share: float = 0.8) -> Column:
-    """'train' with probability ``train_share``, else 'test', per row and seeded.
-
-    The draw depends on the row's position within its partition, so the
-    assignment is fixed for a given input layout but not across layouts.
-    """
-    return F.when(F.rand(seed) < F.lit(train_share), F.lit("train")).otherwise(F.lit("test"))

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions.clock import clock_to_minutes, pair_mean
@@ -24,17 +25,18 @@ from delaycast.functions.hashing import id_key
 from delaycast.operators.cleaning import drop_cancelled as drop_cancelled_rows
 from delaycast.operators.cleaning import missing, not_cancelled
 from delaycast.operators.features import (
+    INDICATORS,
     LINEAR_DENSE,
     TREE_DENSE,
     assemble,
     linear_features,
-    scale_array,
+    scale_features as scale_vectors,
     tree_features,
     with_split,
 )
 from delaycast.operators.imputation import IMPUTED_COLUMNS, apply_fills, fit_mean_fills
-from delaycast.operators.linear import pool, solve_elastic_net
-from delaycast.operators.sampling import fold_of, keyed_split as keyed_split_rows, random_split_label
+from delaycast.operators.linear import solve_elastic_net
+from delaycast.operators.sampling import fold_of, keyed_split as keyed_split_rows, train_test_split
 from delaycast.plans import evaluation, selected
 from delaycast.plans import linear_job as lj
 from delaycast.plans import tree_job as tj
@@ -72,6 +74,11 @@ def _prepared(spark: SparkSession, folder: str):
     return prepare(src.rows, KEY)
 
 
+def _listed(df: DataFrame, vectors: str) -> DataFrame:
+    """``df`` with the vector column as an array, which any reader of a table understands."""
+    return df.withColumn(vectors, vector_to_array(vectors))
+
+
 # Sources -------------------------------------------------------------------
 
 
@@ -136,7 +143,7 @@ def carrier_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def carrier_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Carrier index and dropped-last indicators of each prepared flight."""
     prepared, _ = _prepared(spark, folder)
-    return prepared.select("flight_id", "UniqueCarrier", "carrier_index", "carrier_vector")
+    return _listed(prepared.select("flight_id", "UniqueCarrier", "carrier_index", "carrier_vector"), "carrier_vector")
 
 
 def prepare_train_fitted(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,51 +187,55 @@ def departure_clock_mean(spark: SparkSession, folder: str) -> DataFrame:
 def linear_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The linear model table of the prepared flights."""
     prepared, _ = _prepared(spark, folder)
-    return linear_features(prepared, KEY)
+    return _listed(linear_features(prepared, KEY), INDICATORS)
 
 
 def tree_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The tree model table of the prepared flights."""
     prepared, _ = _prepared(spark, folder)
-    return tree_features(prepared, KEY)
+    return _listed(tree_features(prepared, KEY), INDICATORS)
 
 
-def _assembled(spark: SparkSession, folder: str, dense: list[str], builder) -> DataFrame:
+def _assembled(spark: SparkSession, folder: str, dense: list[str], builder, output: str) -> DataFrame:
+    """Write the vectors under ``output``, with the number of rows left out from the same scan; return them."""
     src = _flights(spark, folder)
     prepared, _ = prepare(src.rows, KEY)
     table = with_split(builder(prepared, KEY), src.key_text())
-    assembled, left_out = assemble(table, dense, ["flight_id", "split"])
-    n_left = left_out.count()
-    if n_left:
-        log.warning("%d prepared rows left out for a null feature", n_left)
-    return assembled.select("flight_id", "split", "label", "features")
+    left_out = Observation()
+    vectors = _listed(assemble(table, dense, ["flight_id", "split"], left_out), "features")
+    written = write_and_reload(vectors, f"{output}/features")
+    rows = left_out.get["rows"]
+    if rows:
+        log.warning("%d prepared rows left out for a null feature", rows)
+    write_and_reload(spark.createDataFrame([(rows,)], "rows bigint").coalesce(1), f"{output}/left_out")
+    return written
 
 
-def assemble_linear_features(spark: SparkSession, folder: str) -> DataFrame:
+def assemble_linear_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """K+9 feature doubles, label and split per prepared flight; rows with a null feature left out."""
-    return _assembled(spark, folder, LINEAR_DENSE, linear_features)
+    output = output or output_folder(spark, "assemble_linear_features")
+    return _assembled(spark, folder, LINEAR_DENSE, linear_features, output)
 
 
-def assemble_tree_features(spark: SparkSession, folder: str) -> DataFrame:
+def assemble_tree_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """K+8 feature doubles, label and split per prepared flight; rows with a null feature left out."""
-    return _assembled(spark, folder, TREE_DENSE, tree_features)
+    output = output or output_folder(spark, "assemble_tree_features")
+    return _assembled(spark, folder, TREE_DENSE, tree_features, output)
 
 
 def feature_deviations(spark: SparkSession, folder: str) -> DataFrame:
     """Sample standard deviation of each linear feature slot over training flights."""
-    job = lj.fit_linear_job(_flights(spark, folder))
-    rows = [(j, float(s)) for j, s in enumerate(job.deviations())]
+    deviations = lj.training_deviations(*lj.linear_table(_flights(spark, folder)))
+    rows = [(j, float(s)) for j, s in enumerate(deviations)]
     return spark.createDataFrame(rows, "slot int, std double")
 
 
 def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     """Linear feature vectors divided slot by slot by their training deviations."""
-    job = lj.fit_linear_job(_flights(spark, folder))
-    assembled, _ = assemble(job.table, LINEAR_DENSE, ["flight_id", "split"])
-    return assembled.select(
-        "flight_id", "split", "label",
-        scale_array("features", list(job.deviations())).alias("scaledFeatures"),
-    )
+    table, state = lj.linear_table(_flights(spark, folder))
+    assembled = assemble(table, LINEAR_DENSE, ["flight_id", "split"])
+    scaled = scale_vectors(assembled, lj.training_deviations(table, state), "features", "scaledFeatures")
+    return _listed(scaled.drop("features"), "scaledFeatures")
 
 
 # Splits --------------------------------------------------------------------
@@ -247,7 +258,8 @@ def fold_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def random_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Seeded random 80/20 split of the prepared flights, without a key."""
     prepared, _ = _prepared(spark, folder)
-    return prepared.select("flight_id", random_split_label(seed).alias("split"))
+    train, test = train_test_split(prepared.select("flight_id"), seed=seed)
+    return train.withColumn("split", F.lit("train")).union(test.withColumn("split", F.lit("test")))
 
 
 # Metrics -------------------------------------------------------------------

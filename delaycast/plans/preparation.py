@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.operators.cleaning import drop_cancelled, missing
-from delaycast.operators.encoding import Vocabulary, vocabulary_from_counts
+from delaycast.operators.encoding import Vocabulary, one_hot, vocabulary_from_counts
 from delaycast.operators.imputation import (
     IMPUTED_COLUMNS,
     MeanFills,
@@ -51,10 +51,8 @@ class Preparation:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add ``carrier_index`` (double, null if unknown) and ``carrier_vector``."""
-        idx = self.vocabulary.index_of(CARRIER)
-        return df.withColumn("carrier_index", idx).withColumn(
-            "carrier_vector", self.vocabulary.indicators(F.col("carrier_index"))
-        )
+        indexed = df.withColumn("carrier_index", self.vocabulary.index_of(CARRIER))
+        return one_hot(indexed, "carrier_index", self.vocabulary, "carrier_vector")
 
     def clean(self, narrowed: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
         """Filled rows that keep a carrier and a raw target, encoded."""
@@ -86,6 +84,22 @@ def fit_preparation(narrowed: DataFrame) -> Preparation:
     return Preparation(fills_from_sums([row], types), vocabulary)
 
 
+def fit_preparation_before(narrowed: DataFrame, period: str, limits: list) -> dict[object, Preparation]:
+    """For each of ``limits`` the state fitted on the rows with a smaller ``period``, all from one scan."""
+    types = {f.name: f.dataType for f in narrowed.schema.fields}
+    sums = narrowed.groupBy(period, CARRIER).agg(
+        F.count(F.when(complete(), F.lit(1))).alias("n_complete"), *mean_sums(narrowed)
+    ).collect()
+    states = {}
+    for limit in limits:
+        before = [r for r in sums if r[period] < limit]
+        counts: dict[str, int] = {}
+        for r in before:
+            counts[r[CARRIER]] = counts.get(r[CARRIER], 0) + r["n_complete"]
+        states[limit] = Preparation(fills_from_sums(before, types), vocabulary_from_counts(list(counts.items())))
+    return states
+
+
 def prepare(flights: DataFrame, keys: list[str]) -> tuple[DataFrame, Preparation]:
     """Fit and apply preparation on all rows; return the encoded prepared rows.
 

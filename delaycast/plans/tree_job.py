@@ -7,13 +7,14 @@
     -> predictions of every assembled row (one projection) -> metrics per split
 
 MLlib samples rows by their place, so rows are placed by a hash of their key
-over a fixed number of partitions and ordered there: the same rows and
-settings give the same model on any cluster. The assembled rows are
+over partitions whose number follows from the number of rows, and ordered there:
+the same rows give the same model on any cluster and with any session settings. The assembled rows are
 persisted while the fits and the scoring pass over them.
 """
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -24,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.operators.features import (
+    INDEX,
+    INDICATORS,
     TREE_DENSE,
-    as_vector,
     assemble,
-    feature_array,
+    assemble_features,
     null_feature,
     tree_features,
     with_split,
@@ -97,10 +99,18 @@ def tree_table(source: FlightSource, train_fitted: bool = False) -> tuple[DataFr
     return with_split(tree_features(prepared, source.kept), source.key_text(), source.split), state
 
 
-def place_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """``df`` hashed by ``keys`` over the session's shuffle partitions and ordered within them."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *keys).sortWithinPartitions(*keys, "label", "features")
+def partitions_for(rows: int) -> int:
+    """How many partitions ``rows`` feature rows are placed in.
+
+    Small tables keep many cores busy, and large ones have partitions of two
+    million rows, which fit an executor's memory.
+    """
+    return max(1, min(math.ceil(rows / 20_000), 200), math.ceil(rows / 2_000_000))
+
+
+def place_by_key(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """The model table ``df`` hashed by ``keys`` over partitions for ``rows`` rows and ordered within them."""
+    return df.repartition(partitions_for(rows), *keys).sortWithinPartitions(*keys, "label", *TREE_DENSE, INDEX)
 
 
 def fit_tree_job(
@@ -113,10 +123,9 @@ def fit_tree_job(
     carrier outside that vocabulary are left out.
     """
     table, state = tree_table(source, train_fitted)
-    known = table.where(F.col("UniqueCarrierIndex").isNotNull())
-    rows, _ = assemble(known, TREE_DENSE, [*source.kept, "split", "fold"])
-    placed = place_by_key(rows, list(source.keys))
-    assembled = placed.withColumn("features", as_vector("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    known = table.where(F.col(INDEX).isNotNull())
+    placed = place_by_key(known, list(source.keys), sum(state.vocabulary.counts))
+    assembled = assemble(placed, TREE_DENSE, [*source.kept, "split", "fold"]).persist(StorageLevel.MEMORY_AND_DISK)
     train = assembled.where(F.col("split") == "train")
 
     def fit(rows: DataFrame) -> PipelineModel:
@@ -137,23 +146,15 @@ def score_new(job: TreeJob, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Predict new rows with the job's fills, vocabulary, scaler and model; nothing is refitted.
 
     Output: ``keys``, ``UniqueCarrier`` as stored and ``prediction``, null
-    when the carrier is null or unknown or a feature cannot be built. Rows
-    that cannot be assembled get a placeholder vector and a null prediction,
-    so scoring stays one projection: no join and no shuffle.
+    when the carrier is null or unknown or a feature cannot be built.
+    Scoring is one projection: no join and no shuffle.
     """
     prepared = prepare_new(rows, job.preparation, keys)
     prepared = prepared.withColumn("ArrDelay_imputed", F.lit(None).cast("double"))
     table = tree_features(prepared, [*keys, "UniqueCarrier"])
-    ok = ~null_feature(TREE_DENSE) & F.col("UniqueCarrierIndex").isNotNull()
-    width = len(TREE_DENSE) + job.preparation.vocabulary.size
-    placeholder = F.array_repeat(F.lit(0.0), width)
-    vectors = table.select(
-        *keys,
-        "UniqueCarrier",
-        ok.alias("_ok"),
-        as_vector(F.when(ok, feature_array(TREE_DENSE)).otherwise(placeholder)).alias("features"),
-    )
-    scored = job.model.transform(vectors)
+    ok = ~null_feature(TREE_DENSE) & F.col(INDEX).isNotNull()
+    vectors = assemble_features(table, [*TREE_DENSE, INDEX, INDICATORS])
+    scored = job.model.transform(vectors.select(*keys, "UniqueCarrier", ok.alias("_ok"), "features"))
     return scored.select(
         *keys, "UniqueCarrier", F.when(F.col("_ok"), F.col("prediction")).alias("prediction")
     )

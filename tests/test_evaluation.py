@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from delaycast.operators.features import INDEX, INDICATORS, LINEAR_DENSE
 from delaycast.plans import catalog
 from delaycast.plans.evaluation import backtest_by_year
+from delaycast.plans.linear_job import fit_linear_job
 from delaycast.plans.loading import load_flight_lines
 from delaycast.plans.sources import keyed_table
 from delaycast.sources.record import FLIGHT_FIELDS
@@ -57,6 +59,19 @@ def test_backtest_learns_nothing_from_later_flights(spark, small):
     assert all(r.rmse < r.baseline_rmse for r in before.values())
 
 
+def test_backtest_equals_one_job_per_year(spark, odd, small):
+    for folder in (odd, small):
+        source = keyed_table(spark.read.parquet(f"{folder}/flights.parquet").where("Year is not null"))
+        flights = source.rows.withColumn("flight_year", F.col("Year"))
+        for found in backtest_by_year(source).collect():
+            split = F.when(F.col("flight_year") < found.Year, "train").otherwise("test")
+            until = flights.where(F.col("Year") <= found.Year)
+            job = fit_linear_job(replace(source, rows=until, carry=("flight_year",), split=split), train_fitted=True)
+            metrics = {r.split: r for r in job.metrics(spark).collect()}
+            assert (found.n_train, found.n_test) == (metrics["train"].n, metrics["test"].n)
+            assert found.rmse == pytest.approx(metrics["test"].rmse, rel=1e-6)
+
+
 def test_learners_are_compared_on_the_same_flights(spark, small, tmp_path):
     ranking = {r.learner: r for r in catalog.compare_learners(spark, small, str(tmp_path)).collect()}
     assert set(ranking) == {"linear", "tree", "forest", "boosted"}

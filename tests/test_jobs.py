@@ -59,6 +59,20 @@ def test_tree_predictions_cover_every_test_row_once(tree):
     assert predictions.where(F.col("prediction").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["tree", "forest", "boosted"])
+def test_models_do_not_depend_on_shuffle_partitions(spark, medium, kind):
+    before, models = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (8, 200):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            job = tj.fit_tree_job(flight_table(spark, f"{medium}/flights.parquet"), kind, validate=False)
+            models.append(job.learner_model.toDebugString.split("\n", 1)[1])
+            job.release()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert models[0] == models[1]
+
+
 def test_tree_scoring_keeps_every_departure(spark, odd):
     departures = spark.read.parquet(f"{odd}/departures.parquet")
     scored = catalog.score_departures_tree(spark, odd)

@@ -28,9 +28,9 @@ from delaycast.operators.linear import (
     solve_elastic_net,
     validation_score,
 )
+from delaycast.operators.sampling import train_test_split
 from delaycast.operators.trees import fit_boosted, fit_forest
 from delaycast.plans.outputs import write_predictions
-from tests.helpers import normal
 
 # Made-up carrier codes for the test, with ties, case and space variants and a null.
 CODES = ["WN", "AA", "AA", "WN", "DL", "aa", " AA", "DL", "WN", None, "UA", "UA"]
@@ -54,7 +54,7 @@ def test_index_and_indicators_match_mllib(spark):
             assert r.ix is None and r.vec is None
         else:
             assert r.ix == theirs[r.id].ix
-            assert tuple(r.vec) == normal(theirs[r.id].vec)
+            assert r.vec == theirs[r.id].vec
 
 
 def test_encode_categories_is_index_then_indicators(spark):
@@ -70,18 +70,15 @@ def test_encode_categories_is_index_then_indicators(spark):
 
 
 def test_assemble_features_matches_vector_assembler(spark):
-    df = spark.createDataFrame(
-        [(1, 2.0, 3, [1.0, 0.0]), (2, None, 4, [0.0, 1.0]), (3, -1.5, 0, [0.0, 0.0]), (4, 7.0, 1, None)],
-        "id int, a double, b int, arr array<double>",
-    )
-    ours = {r.id: r.features for r in assemble_features(df, ["a", "b"], ["arr"]).collect()}
-    complete = df.where(F.col("a").isNotNull() & F.col("arr").isNotNull())
-    vec = complete.select("id", "a", "b", F.col("arr").alias("arr"))
-    vec = vec.withColumn("arr", array_to_vector("arr"))
-    theirs = VectorAssembler(inputCols=["a", "b", "arr"], outputCol="features").transform(vec)
+    rows = [(1, 2.0, 3, "x"), (2, None, 4, "y"), (3, -1.5, 0, "z"), (4, 7.0, 1, None), (5, 0.0, 0, "x")]
+    encoded, _ = encode_categories(spark.createDataFrame(rows, "id int, a double, b int, c string"), ["c"])
+    ours = {r.id: r.features for r in assemble_features(encoded, ["a", "b", "c_vector"]).collect()}
+    complete = encoded.where(F.col("a").isNotNull() & F.col("c").isNotNull())
+    theirs = VectorAssembler(inputCols=["a", "b", "c_vector"], outputCol="features").transform(complete)
     for r in theirs.collect():
-        assert normal(ours[r.id]) == normal(r.features)
-    assert ours[2] is None and ours[4] is None
+        assert ours[r.id] == r.features
+    assert np.isnan(ours[2].toArray()).tolist() == [True, False, False, False]
+    assert np.isnan(ours[4].toArray()).tolist() == [False, False, True, True]
 
 
 def _table(spark, n=600):
@@ -186,12 +183,16 @@ def test_vocabularies_of_several_columns_in_one_pass(spark):
 
 
 def test_thousands_of_categories_are_encoded(spark):
-    wide = spark.range(10_000).select("id", (F.col("id") % 5_000).cast("string").alias("c"))
-    encoded, vocabulary = index_category(wide, "c", "ix")
-    assert vocabulary.size == 5_000
-    rows = encoded.where(F.col("id").isin(7, 5_007, 4_999)).collect()
-    assert all(vocabulary.labels[int(r.ix)] == r.c for r in rows)
-    assert encoded.where(F.col("ix").isNull()).count() == 0
+    wide = spark.range(20_000).select("id", (F.col("id") % 10_000).cast("string").alias("c"))
+    encoded, vocabularies = encode_categories(wide, ["c"])
+    labels = vocabularies["c"].labels
+    assert len(labels) == 10_000
+    vectors = assemble_features(encoded, ["id", "c_vector"])
+    rows = vectors.where(F.col("id").isin(7, 10_007, 9_999)).collect()
+    assert len(rows) == 3 and all(labels[int(r.cIndex)] == r.c for r in rows)
+    # a row holds its own slots only
+    assert all(r.features.size == 10_000 and len(r.features.values) <= 2 for r in rows)
+    assert encoded.where(F.col("cIndex").isNull()).count() == 0
 
 
 def test_one_row_from_another_year_is_not_a_constant(spark):
@@ -205,3 +206,14 @@ def test_one_row_from_another_year_is_not_a_constant(spark):
     fit = fit_linear(df, ["year", "fixed"], "k", 3, reg_param=0.01, elastic_net_param=0.0)
     assert fit.coefficients[0] == pytest.approx(5_000, rel=0.01)
     assert fit.coefficients[1] == 0.0
+
+
+def test_train_test_split_is_disjoint_and_complete(spark):
+    df = spark.range(20_000).withColumn("note", F.lit("x"))
+    for key_text in (None, F.col("id").cast("string")):
+        train, test = (
+            {r.id for r in part.collect()} for part in train_test_split(df, (3, 1), seed=5, key_text=key_text))
+        assert not train & test and len(train | test) == 20_000
+        assert abs(len(train) / 20_000 - 0.75) < 0.015
+    again, _ = train_test_split(df.repartition(7), (3, 1), seed=5, key_text=F.col("id").cast("string"))
+    assert {r.id for r in again.collect()} == train

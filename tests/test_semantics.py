@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from delaycast.functions.clock import clock_to_minutes, pair_mean
 from delaycast.functions.metrics import metric_columns
 from delaycast.operators.cleaning import drop_cancelled, drop_incomplete
 from delaycast.operators.encoding import TooFewCategories, fit_vocabulary, index_category, one_hot
-from delaycast.operators.features import scale_array
+from delaycast.operators.features import scale_features
 from delaycast.operators.imputation import NoUsableValue, apply_fills, fit_mean_fills
 from delaycast.operators.linear import LINEAR_GRID
 from delaycast.operators.sampling import keyed_split
@@ -74,7 +75,7 @@ def test_index_by_frequency_then_code_and_dropped_last_indicators(spark):
     vocab = fit_vocabulary(df.where(F.col("code") != "ZZ"), "code")
     assert vocab.labels == ("WN", "AA", "UA")
     indexed, _ = index_category(df, "code", "ix", vocabulary=vocab)
-    rows = {r.code: (r.ix, r.vec) for r in one_hot(indexed, "ix", vocab, "vec").collect()}
+    rows = {r.code: (r.ix, r.vec and r.vec.toArray().tolist()) for r in one_hot(indexed, "ix", vocab, "vec").collect()}
     assert rows["WN"] == (0.0, [1.0, 0.0])
     assert rows["AA"] == (1.0, [0.0, 1.0])
     assert rows["UA"] == (2.0, [0.0, 0.0])
@@ -91,7 +92,8 @@ def test_scaling_divides_by_sample_deviation_and_zeroes_constants(spark):
     df = spark.createDataFrame([([2.0, 2008.0],), ([4.0, 2008.0],), ([6.0, 2008.0],)], "f array<double>")
     std = [float(s) for s in df.select(F.stddev_samp(F.col("f")[0]), F.stddev_samp(F.col("f")[1])).first()]
     assert std == [2.0, 0.0]
-    scaled = sorted(tuple(r.s) for r in df.select(scale_array("f", std).alias("s")).collect())
+    vectors = df.select(array_to_vector("f").alias("f"))
+    scaled = sorted(tuple(r.s.toArray()) for r in scale_features(vectors, std, "f", "s").collect())
     assert scaled == [(1.0, 0.0), (2.0, 0.0), (3.0, 0.0)]
 
 
