@@ -32,8 +32,9 @@ CAPACITY = 4096
 GROUP_ITEMS, SLACK, MOST_LEFT = 8192, 8, 0.75
 #: Words that a task keeps the ids of, and the longest that it keeps.
 KEPT, KEPT_LENGTH = 1_000_000, 60
-#: A mark between a word and white space, which the vocabulary splits off.
-LAST_MARK = re.compile(r"[.,](?<=[^\W_][.,])(?=\s|\Z)")
+#: A mark between a word and white space, which the vocabulary splits off. That holds after letters that are in
+#: normal form and stay one letter in lower case, as these do; other words keep their marks.
+LAST_MARK = re.compile(r"[.,](?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ][.,])(?=\s|\Z)")
 #: Characters that Python takes for white space and the tokenizer doesn't, and what must keep its case:
 #: letters that Python lower-cases otherwise, and special tokens.
 UNSPLIT, CASED = "\x1c\x1d\x1e\x1f", ("\u03a3", "\u0130", "<|")

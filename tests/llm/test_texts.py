@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -161,6 +162,15 @@ def test_word_ids_are_those_of_whole_texts():
         packing._packed(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_word_ids_next_to_marks_are_right_for_every_letter():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = [c for c in map(chr, range(0x110000)) if c.isalnum() or unicodedata.category(c)[0] == "M"]
+    texts = [f"{c}, {c}. a{c}, .{c} ,{c}{c}." for c in letters]
+    whole = packing._tokenizer(path).encode_batch_fast(texts, add_special_tokens=False)
+    found = packing.encode(texts, path)
+    assert [c for c, ids, e in zip(letters, found, whole) if ids != packing._packed(e.ids)] == []
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     passage = "The first sentence is here. A second one follows it at once. The third one ends the passage. "
     rows = [(1, "Own start. " + passage), (2, "Another start of its own. " + passage + "And an end."), (3, "Clean text. No repeats."), (4, None)]
