@@ -15,12 +15,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of each label and characters of each text that a model is fitted on.
-SAMPLE_ROWS, SAMPLE_CHARS = 3000, 32768
-DICTIONARY_BYTES, LEVEL, CHUNK = 768 * 1024, 6, 2048
+from delaycast.llm.settle import settle
+
+#: Labelled documents of each kind that a model is fitted on, with their whole texts.
+SAMPLE_ROWS = 3000
+#: Size of a dictionary and longest piece of a line in it; compression level, and bytes compressed at a time.
+DICTIONARY_BYTES, PIECE, LEVEL, CHUNK = 768 * 1024, 512, 6, 2048
 
 
 class Compressors:
@@ -65,13 +68,6 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.slope * difference, -50, 50))))
 
 
-def dictionary(texts: Iterable[str], other: Iterable[str]) -> bytes:
-    """Lines of ``texts`` that ``other`` doesn't have, as much as a dictionary holds."""
-    common = {line for text in other for line in text.split("\n")}
-    lines = dict.fromkeys(line for text in texts for line in text.split("\n") if line not in common)
-    return "\n".join(lines).encode("utf-8", "replace")[:DICTIONARY_BYTES] or b"\n" * 8
-
-
 def logistic(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of the weighted logistic curve, slightly held back from infinite slopes."""
     scale = x.std() or 1.0
@@ -86,53 +82,68 @@ def logistic(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[floa
     return float(beta[0]), float(beta[1] / scale)
 
 
-def fit_texts(good: list[str], bad: list[str], good_share: float) -> QualityModel:
-    """A model from texts of both labels: every other one fills a dictionary, the rest fit the curve."""
-    words = dictionary(good[::2], bad[::2]), dictionary(bad[::2], good[::2])
-    compare = Compressors(*words)
-    rest = good[1::2] or good, bad[1::2] or bad
-    x = np.array([compare.difference(t) for texts in rest for t in texts])
-    sizes = len(rest[0]), len(rest[1])
-    if not all(sizes):
-        return QualityModel(*words, float(np.log((good_share + 1e-3) / (1 - good_share + 1e-3))), 0.0)
-    label = np.repeat([1.0, 0.0], sizes)
-    weight = np.repeat([good_share / sizes[0], (1 - good_share) / sizes[1]], sizes) * len(x)
-    return QualityModel(*words, *logistic(x, label, weight))
+def _dictionaries(texts: DataFrame) -> tuple[bytes, bytes]:
+    """Contents of the good and the bad dictionary: lines that only texts of this label have.
 
+    If there are more than a dictionary holds, hashes of the lines choose among
+    them, so each line of each text has the same chance wherever it stands.
+    """
+    line = F.explode(F.regexp_extract_all("text", F.lit(f"[^\\n]{{1,{PIECE}}}"), F.lit(0)))
+    lines = (
+        texts.select("label", line.alias("line")).groupBy("line").agg(F.min("label").alias("label"), F.max("label").alias("other"))
+        .where("label = other").select("label", "line", F.xxhash64("line").alias("order"))
+    )
+    sizes = dict(lines.groupBy("label").agg(F.sum(F.octet_length("line") + 1)).collect())
+    chance = F.shiftrightunsigned("order", 11) / float(1 << 53)
+    share = {label: DICTIONARY_BYTES / size for label, size in sizes.items()}
+    kept = lines.where(chance < F.when(F.col("label") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0))).collect()
+    kept.sort(key=lambda row: (row["order"], row["line"]))
+    good, bad = ("\n".join(r["line"] for r in kept if r["label"] == label).encode("utf-8", "replace") for label in (1, 0))
+    return good or b"\n" * 8, bad or b"\n" * 8
+
+
+def _differences(texts: DataFrame, good: bytes, bad: bytes) -> pd.DataFrame:
+    """``label`` and ``difference`` of each text."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        compressors = Compressors(good, bad)
+        for batch in batches:
+            yield pd.DataFrame({"label": batch["label"], "difference": [compressors.difference(t) for t in batch["text"]]})
 
-def _from_all_over(text: Column, key: Column, chars: int) -> Column:
-    """The whole text, or of one longer than ``chars`` so many characters in parts that hashes choose from all over it."""
-    size = min(CHUNK, chars)
-    parts = F.sequence(F.lit(0), F.floor((F.length(text) - 1) / size).cast("int"))
-    drawn = F.slice(F.array_sort(F.transform(parts, lambda i: F.struct(F.xxhash64(key, i).alias("order"), i.alias("part")))), 1, chars // size)
-    kept = F.transform(F.array_sort(drawn["part"]), lambda i: F.substring(text, i * size + 1, F.lit(size)))
-    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(kept, "\n"))
+    return texts.select("label", "text").mapInPandas(compare, "label int, difference double").toPandas()
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                label: str = "quality", rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> QualityModel:
+                label: str = "quality", rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit a model on labelled documents: ``labels`` holds ``key`` and ``label``, 1 good and 0 bad.
 
-    The texts come from at most ``rows`` documents of each label, those with the
-    smallest hashes of their keys. They count whole, or if longer than ``chars``
-    with parts from all over them, so that a model fits in memory. The share of good
-    ones comes from all labels. Without any labels every text gets the probability
-    one half.
+    The texts are those of at most ``rows`` documents of each label, chosen by hashes
+    of their keys, and count whole. One half fills the dictionaries and the other
+    fits the curve, where only numbers reach the driver. The share of good
+    ones comes from all labels. Without texts of both labels every text gets that
+    share as its probability, and without any labels one half.
     """
     marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     counts = dict(marked.groupBy("label").count().collect())
     order = F.xxhash64(F.lit(7), F.col("key"))
     chosen = marked.where("label = 1").orderBy(order, "key").limit(rows).union(
         marked.where("label = 0").orderBy(order, "key").limit(rows))
-    texts = (
+    texts = settle(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "key").where("text is not null")
-        .select("key", "label", _from_all_over(F.col("text"), F.col("key"), chars).alias("text"))
-        .orderBy(order, "key").collect()
+        .select("label", "text", (F.pmod(F.xxhash64(F.lit(8), F.col("key")), F.lit(2)) == 0).alias("fills"))
     )
-    good, bad = ([r["text"] for r in texts if r["label"] == value] for value in (1, 0))
+    good, bad = _dictionaries(texts.where("fills"))
+    found = _differences(texts.where("not fills"), good, bad)
+    if found["label"].nunique() < 2:  # so few texts that one half lacks a label
+        found = _differences(texts, good, bad)
     total = sum(counts.values())
-    return fit_texts(good, bad, counts.get(1, 0) / total if total else 0.5)
+    good_share, sizes = counts.get(1, 0) / total if total else 0.5, found["label"].value_counts()
+    if len(sizes) < 2:
+        return QualityModel(good, bad, float(np.log((good_share + 1e-3) / (1 - good_share + 1e-3))), 0.0)
+    target = found["label"].to_numpy(float)
+    weight = np.where(target == 1, good_share / sizes[1], (1 - good_share) / sizes[0]) * len(found)
+    return QualityModel(good, bad, *logistic(found["difference"].to_numpy(), target, weight))
 
 
 def _score(model: QualityModel, texts: Iterable[str | None]) -> list[float]:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from delaycast.llm import exact, jaccard, licenses, mixing, packing, passages, perspectives, quality
@@ -223,20 +224,47 @@ def test_quality_separates_held_out_texts(spark, data_root):
     assert unlabelled.probability(0.1) == pytest.approx(0.5)
 
 
-@pytest.mark.parametrize("chars", [quality.SAMPLE_CHARS, 4096])
-def test_quality_learns_from_what_stands_late_in_texts(spark, chars):
+def test_quality_learns_from_what_stands_late_in_texts(spark):
     # made-up words: all texts begin alike, and only their later lines differ by label
     rng = np.random.default_rng(5)
     begin, good, bad = ([f"{kind}{i * 7919 % 1000}" for i in range(200)] for kind in ("start", "fine", "junk"))
     lines = lambda words, n: "\n".join(" ".join(rng.choice(words, 8)) for _ in range(n))
     rows = [(i, lines(begin, 40) + "\n" + lines(good if i % 2 else bad, 80), i % 2) for i in range(60)]
     table = spark.createDataFrame(rows, "doc_id int, text string, quality int")
-    model = quality.fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"), chars=chars)
+    model = quality.fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"))
     new = spark.createDataFrame([(0, lines(bad, 50)), (1, lines(good, 50))], "doc_id int, text string")
     scores = {r.doc_id: r.score for r in quality.score_quality(new, model).collect()}
     assert scores[0] < 0.2 and scores[1] > 0.8
 
 
+def test_quality_dictionaries_hold_lines_from_all_over(spark, monkeypatch):
+    # made-up lines, ten times as many as fit, and some that both kinds of text have
+    monkeypatch.setattr(quality, "DICTIONARY_BYTES", 6000)
+    rows = [(i % 2, "\n".join(["shared by all", *(f"text {i} has line {n:05d}" for n in range(100))])) for i in range(60)]
+    for label, content in zip((1, 0), quality._dictionaries(spark.createDataFrame(rows, "label int, text string"))):
+        lines = content.decode().split("\n")
+        found = [tuple(map(int, re.findall(r"\d+", line))) for line in lines]
+        assert 0.7 * 6000 < len(content) < 1.3 * 6000 and all(len(pair) == 2 and pair[0] % 2 == label for pair in found)
+        assert len({i for i, _ in found}) == 30 and 35 < np.mean([n for _, n in found]) < 65
+
+
+def test_quality_equals_plain_compression(spark):
+    model = quality.QualityModel(b"fine words here " * 20, b"junk spam buy " * 20, 0.3, 9.0)
+    texts = [None, "", "fine words here", "junk spam buy now", "fine words " * 9000]
+    table = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*texts, texts[2]])], "doc_id int, text string, score int")
+
+    def size(part: bytes, words: bytes) -> int:
+        data = zstandard.ZstdCompressionDict(words, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(level=6, write_checksum=False, write_content_size=False, dict_data=data).compress(part))
+
+    found = {r.doc_id: r.score for r in quality.score_quality(table, model).collect()}
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        saved = sum(size(p, model.bad) - size(p, model.good) for p in (data[a : a + 2048] for a in range(0, len(data), 2048)))
+        assert found[i] == pytest.approx(1 / (1 + np.exp(-(0.3 + 9 * saved / max(1, len(data))))), abs=0.02)
+    assert found[5] == found[2] and quality.score_quality(table.limit(0), model).count() == 0
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
