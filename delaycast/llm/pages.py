@@ -2,17 +2,16 @@
 
 Pages of one host whose paths are neighbours share their template. Their text
 lines are aligned by longest common subsequence, and the lines that both have are
-taken for the template's and deleted. Markup settles what a neighbour can't: text
-marked as an article is kept even where other pages repeat it, and menus, adverts
-and the like go even if no neighbour has them.
+taken for the template's. The part of the page with the most text of its own is its
+content. Markup settles what neighbours can't: menus, adverts and the like go even if
+no neighbour has them, and an article wins where no part has more of its own.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,8 +33,6 @@ CHROME_WORDS = frozenset(
     "notice notices overlay pagination popup promo promotion related respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget widgets".split())
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
-#: A neighbour that has this share of a page's characters is a copy of it and says nothing about the template.
-COPY = 0.9
 
 OTHER, MAIN, ARTICLE, TEMPLATE = range(4)
 
@@ -110,47 +107,77 @@ def text_lines(html: str | None) -> list[tuple[str, int]]:
 
 
 def common_lines(one: list[str], other: list[str]) -> set[int]:
-    """Places in ``one`` of a longest common subsequence of both."""
-    places = defaultdict(list)
-    for j, line in enumerate(other):
-        places[line].append(j)
-    ends, chains = [], []  # of the best chain of each length: its place in other, and its links
-    for i, line in enumerate(one):
-        for j in reversed(places.get(line, ())):
-            k = bisect_left(ends, j)
-            link = (i, chains[k - 1] if k else None)
-            ends[k : k + 1], chains[k : k + 1] = [j], [link]
-    found, link = set(), chains[-1] if chains else None
-    while link:
-        found.add(link[0])
-        link = link[1]
+    """Places in ``one`` of a longest common subsequence of both.
+
+    A number with a bit for each line of ``other`` stands for a row of the usual
+    table: a bit is 0 where the common subsequence with the lines so far grows. Only
+    some rows are kept, and those between them are computed again on the way back,
+    so pages of many thousand equal lines take little time and memory.
+    """
+    both = set(one) & set(other)
+    rows = [i for i, line in enumerate(one) if line in both]
+    masks: dict[str, int] = dict.fromkeys(both, 0)
+    column = 0
+    for line in other:
+        if line in both:
+            masks[line] |= 1 << column
+            column += 1
+    full = (1 << column) - 1
+
+    def after(state: int, row: int) -> int:
+        hits = state & masks[one[row]]
+        return (state + hits | state - hits) & full
+
+    step, state, kept = isqrt(len(rows)) + 1, full, []
+    for number, row in enumerate(rows):
+        if number % step == 0:
+            kept.append(state)
+        state = after(state, row)
+    found: set[int] = set()
+    for block in range(len(kept) - 1, -1, -1):
+        part, states = rows[block * step : (block + 1) * step], [kept[block]]
+        for row in part:
+            states.append(after(states[-1], row))
+        number = len(part)
+        while number and column:
+            if states[number] >> (column - 1) & 1:
+                column -= 1
+                continue
+            number -= 1
+            if states[number] >> (column - 1) & 1:
+                found.add(part[number])
+                column -= 1
     return found
 
 
 def main_text(lines: list[tuple[str, int]], neighbours: list[list[tuple[str, int]]]) -> str:
     """The lines that belong to the page itself, joined by spaces.
 
-    Where an article or another main region is marked, it is the page's text.
-    Elsewhere the lines that a neighbour shares are deleted.
+    Of the parts that markup doesn't rule out, the content is the one with the most
+    text that no neighbour has: a marked article, another main region, or the rest of the page.
+    An article that its neighbours show too is therefore a teaser or notice if other
+    text is the page's own. If parts have equally much of their own, as on
+    a page without neighbours, the marked one wins. A marked part stays whole; of the
+    rest of a page, shared lines are deleted.
     """
-    kinds = {kind for _, kind in lines}
-    best = next((kind for kind in (ARTICLE, MAIN) if kind in kinds), OTHER)
     texts = [line for line, _ in lines]
-    length = sum(len(line) for line, kind in lines if kind == best) or 1
     shared: set[int] = set()
     for neighbour in neighbours:
-        common = common_lines(texts, [line for line, _ in neighbour])
-        if sum(len(texts[i]) for i in common if lines[i][1] == best) < COPY * length:
-            shared |= common
+        shared |= common_lines(texts, [line for line, _ in neighbour])
+    own = dict.fromkeys((kind for _, kind in lines if kind != TEMPLATE), 0)
+    for i, (line, kind) in enumerate(lines):
+        if neighbours and kind != TEMPLATE and i not in shared:
+            own[kind] += len(line)
+    content = max(own, key=lambda kind: (own[kind], kind), default=OTHER)
     return " ".join(
-        line for i, (line, kind) in enumerate(lines) if kind == best and (kind != OTHER or i not in shared))
+        line for i, (line, kind) in enumerate(lines) if kind == content and (kind != OTHER or i not in shared))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """One row per page: ``key``, ``url``, ``text`` and ``n_chars``.
 
     Pages are sorted by host and path across the cluster, and each is compared with
-    the one before and the one after it on the same host, as far as its part of the
+    the nearest different page before and after it on the same host, as far as its part of the
     order holds them; no host has to fit into one task. Null pages are empty. Pages
     without a readable host are compared with none. Repeated pages are kept.
     """
@@ -162,32 +189,30 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     ordered = rows.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = now = None
-
-        def finished(after: tuple | None) -> tuple:
-            near = [page[2] for page in (before, after) if page and page[3] and page[3] == now[3]]
-            return now[0], now[1], main_text(now[2], near)
+        # copies that stand together are one page: its host, lines, and the key and address of each
+        before = now = kind = None
 
-        def batch_of(out: list[tuple]) -> pa.RecordBatch:
-            keys, urls, texts = zip(*out)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(keys, kind), pa.array(urls, pa.string()), pa.array(texts, pa.string())], ["key", "url", "text"])
+        def finished(after: tuple | None) -> Iterator[pa.RecordBatch]:
+            text = main_text(now[1], [page[1] for page in (before, after) if page and page[0] and page[0] == now[0]])
+            for at in range(0, len(now[2]), 256):
+                keys, urls = zip(*now[2][at : at + 256])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys, kind), pa.array(urls, pa.string()), pa.array([text] * len(keys), pa.string())],
+                    ["key", "url", "text"])
 
-        kind = None
         for batch in batches:
-            kind, out = batch.column("key").type, []
-            for identity, address, page, site in zip(*(batch.column(c) for c in ("key", "url", "html", "host"))):
-                after = identity.as_py(), address.as_py(), text_lines(page.as_py()), site.as_py()
+            kind = batch.column("key").type
+            for identity, address, page, site in zip(*(batch.column(c).to_pylist() for c in ("key", "url", "html", "host"))):
+                lines = text_lines(page)
+                if now and now[:2] == (site, lines):
+                    now[2].append((identity, address))
+                    continue
+                after = site, lines, [(identity, address)]
                 if now:
-                    out.append(finished(after))
+                    yield from finished(after)
                 before, now = now, after
-                if len(out) == 256:
-                    yield batch_of(out)
-                    out = []
-            if out:
-                yield batch_of(out)
         if now:
-            yield batch_of([finished(None)])
+            yield from finished(None)
 
     found = ordered.mapInArrow(extract, f"key {rows.schema['key'].dataType.simpleString()}, url string, text string")
     return found.select(F.col("key").alias(key), F.col("url").alias(url), "text",

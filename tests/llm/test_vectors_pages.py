@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import numpy as np
 
 from delaycast.llm import pages, vectors
@@ -37,4 +40,39 @@ def test_page_text_leaves_out_template_and_markup(spark):
 
 
 def test_common_lines_are_a_longest_common_subsequence():
-    assert len(pages.common_lines(list("abcbdab"), list("bdcaba"))) == 4
+    draw = random.Random(3)
+    for _ in range(300):
+        one, other = (draw.choices("abcdefgh"[: draw.randint(1, 8)], k=draw.randint(0, 25)) for _ in range(2))
+        length = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+        for i, a in enumerate(one):
+            for j, b in enumerate(other):
+                length[i + 1][j + 1] = length[i][j] + 1 if a == b else max(length[i][j + 1], length[i + 1][j])
+        found = sorted(pages.common_lines(one, other))
+        rest = iter(other)
+        assert len(found) == length[-1][-1] and all(one[i] in rest for i in found)
+
+
+def test_shared_lines_choose_the_content():
+    # pages made up for the test: the marked article is a notice that every page of the site shows
+    notice = "<article>Our shop is closed on Monday and opens again on Tuesday</article>"
+    page = lambda text: pages.text_lines(f"<body><p>Home</p>{notice}<div><p>{text}</p><p>Imprint</p></div>")
+    assert pages.main_text(page("The first story"), [page("The second one"), page("A third")]) == "The first story"
+    # without neighbours, or with a copy only, markup decides
+    assert pages.main_text(page("A story"), []) == pages.main_text(page("A story"), [page("A story")]) == notice[9:-10]
+    assert pages.main_text([], [page("A")]) == ""
+
+
+def test_copies_are_compared_with_the_next_different_page(spark):
+    html = [f"<p>Menu and search</p><p>Story {i // 3}</p><p>Imprint and contact</p>" for i in range(9)]
+    rows = [(i, f"http://h.example/{i}", h, "x") for i, h in enumerate(html)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string").coalesce(1)
+    assert {r.page_id: r.text for r in pages.extract_main_text(table).collect()} == {i: f"Story {i // 3}" for i in range(9)}
+    assert pages.extract_main_text(table.limit(0)).count() == 0
+
+
+def test_pages_with_many_equal_cells_are_quick():
+    table = pages.text_lines("<table>" + "<tr><td>0</td></tr>" * 10_000 + "</table><p>Own text</p>")
+    other = pages.text_lines("<table>" + "<tr><td>0</td></tr>" * 10_000 + "</table>")
+    began = time.process_time()
+    assert pages.main_text(table, [other]) == "Own text"
+    assert time.process_time() - began < 1
