@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each round every node hands its larger, then its smaller neighbours to the
     smallest node it knows, which halves the paths. When a round changes nothing,
     every node points at the smallest of its component. Edges stay rows
-    throughout, so a component may be of any size.
+    throughout, so a component may be of any size. The smallest neighbours are settled
+    before each join, so that Spark can split the edges of a node that has very many.
     """
     one, other = edges.columns
     links = settle(
@@ -35,8 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct())
         before = state
         both = links.union(links.select("b", "a"))
-        lows = _lowest(both).select("a", F.least("a", "low").alias("low"))
+        lows = settle(_lowest(both).select("a", F.least("a", "low").alias("low")))
         handed = both.where("b > a").join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lows = _lowest(handed)
+        lows = settle(_lowest(handed))
         moved = handed.join(lows, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = settle(moved.union(lows.select("a", "low")).distinct())

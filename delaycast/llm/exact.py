@@ -20,8 +20,12 @@ def one_space(text: str) -> Column:
 
 
 def _shared(rows: DataFrame, by: list[str]) -> DataFrame:
-    """The rows whose values of ``by`` occur in several rows."""
-    several = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    """The rows whose values of ``by`` occur in several rows.
+
+    The values are settled first, so that the join deals both sides anew and Spark
+    can split the rows of a value that a large part of them have.
+    """
+    several = settle(rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     return rows.join(several, by, "left_semi")
 
 
@@ -43,7 +47,7 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         .select("key", F.unhex(F.sha2(one_space("content"), 256)).alias("digest"))
     )
     groups = full.groupBy("digest").agg(F.min("key").alias("keep"), F.count(F.lit(1)).alias("copies"))
-    return full.join(groups.where("copies > 1"), "digest").select("key", "keep", "copies")
+    return full.join(settle(groups.where("copies > 1")), "digest").select("key", "keep", "copies")
 
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
