@@ -10,6 +10,7 @@ keyword skip the rules.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,18 +67,101 @@ LICENSES = [
     ("cc-by-sa", "creative commons attribution", "creative commons attribution share ?alike"),
     ("cc-by", "creative commons attribution", "creative commons attribution"),
     ("public-domain", "public domain", "public domain"),
+    ("afl", "academic free", "academic free license"),
+    ("osl", "open software license", "open software license"),
+    ("ecl", "educational community", "educational community license"),
+    ("ncsa", "ncsa open source", "(?:university of illinois )?ncsa open source license"),
+    ("postgresql", "postgresql license", "postgresql license"),
+    ("upl", "universal permissive", "universal permissive license"),
+    ("sspl", "server side public", "server side public license"),
+    ("busl", "business source", "business source license"),
+    ("elastic", "elastic license", "elastic license"),
+    ("json", "json license", "json license"),
+    ("curl", "curl license", "curl license"),
+    ("vim", "vim license", "vim license"),
+    ("zpl", "zope public", "zope public license"),
+    ("w3c", "w3c software", "w3c software (?:notice and )?license"),
+    ("sleepycat", "sleepycat", "sleepycat license"),
+    ("beerware", "ware license", "beer ?ware license"),
+    ("cecill", "cecill", "cecill (?:[abc] )?licen[sc]e"),
+    ("qpl", "q public license", "q public license"),
+    ("spl", "sun public", "sun public license"),
+    ("sissl", "sun industry", "sun industry standards source license"),
+    ("apsl", "apple public source", "apple public source license"),
+    ("cpal", "common public attribution", "common public attribution license"),
+    ("lppl", "latex project", "latex project public license"),
+    ("mulan", "mulan", "mulan permissive software license"),
+    ("fal", "free art", "free art license"),
+    ("fal", "art libre", "licence art libre"),
+    ("fsfap", "all permissive", "(?:gnu |fsf )all permissive license"),
+    ("ntp", "ntp license", "ntp license"),
+    ("tcl", "tcl", "tcl (?:tk )?license"),
+    ("unicode", "unicode license", "unicode license"),
+    ("icu", "icu license", "icu license"),
+    ("xfree86", "xfree86", "xfree86 license"),
+    ("zend", "zend license", "zend license"),
+    ("naumen", "naumen", "naumen public license"),
+    ("rpsl", "realnetworks", "realnetworks public source license"),
+    ("rpl", "reciprocal public", "reciprocal public license"),
+    ("oclc", "oclc", "oclc research public license"),
+    ("ipl", "ibm public", "ibm public license"),
+    ("intel", "intel open source", "intel open source license"),
+    ("efl", "eiffel forum", "eiffel forum license"),
+    ("frameworx", "frameworx", "frameworx open license"),
+    ("lpl", "lucent public", "lucent public license"),
+    ("motosoto", "motosoto", "motosoto open source license"),
+    ("multics", "multics", "multics license"),
+    ("ngpl", "nethack", "nethack general public license"),
+    ("nokia", "nokia open source", "nokia open source license"),
+    ("ogtsl", "open group test", "open group test suite license"),
+    ("simpl", "simple public", "simple public license"),
+    ("watcom", "open watcom", "sybase open watcom public license"),
+    ("wxwindows", "wxwindows", "wxwindows library licen[sc]e"),
+    ("vsl", "vovida", "vovida software license"),
+    ("blueoak", "blue oak", "blue oak model license"),
+    ("cern-ohl", "cern open hardware", "cern open hardware licen[sc]e"),
+    ("solderpad", "solderpad", "solderpad hardware licen[sc]e"),
+    ("parity", "parity public", "parity public license"),
+    ("hippocratic", "hippocratic", "hippocratic license"),
+    ("polyform", "polyform", "polyform (?:noncommercial|strict|shield|small business|free trial) license"),
+    ("prosperity", "prosperity public", "prosperity public license"),
+    ("confluent", "confluent community", "confluent community license"),
+    ("ogl-uk", "open government", "open government licen[sc]e"),
+    ("etalab", "licence ouverte", "licence ouverte"),
+    ("cdla", "community data license", "community data license agreement"),
+    ("opl", "open publication", "open publication license"),
+    ("ogl", "open game license", "open game license"),
+    ("aal", "attribution assurance", "attribution assurance license"),
+    ("entessa", "entessa", "entessa public license"),
+    ("catosl", "computer associates trusted", "computer associates trusted open source license"),
+    ("cua-opl", "cua office", "cua office public license"),
+    ("fair", "fair license", "fair license"),
+    ("interbase", "interbase public", "interbase public license"),
+    ("npl", "netscape public", "netscape public license"),
+    ("cnri-python", "cnri python", "cnri python license"),
+    ("rscpl", "ricoh source code", "ricoh source code public license"),
+    ("sugarcrm", "sugarcrm", "sugarcrm public license"),
+    ("erlang", "erlang public", "erlang public license"),
+    ("imagemagick", "imagemagick license", "imagemagick license"),
+    ("libpng", "libpng license", "(?<!zlib )libpng license"),
+    ("ijg", "independent jpeg", "independent jpeg group license"),
+    ("openldap", "openldap public", "openldap public license"),
+    ("info-zip", "info zip", "info zip license"),
+    ("bittorrent", "bittorrent open source", "bittorrent open source license"),
+    ("ypl", "yahoo public", "yahoo public license"),
 ]
 
-#: Ways of naming a licence, most telling first, with how sure each makes a detection.
-WORDINGS = [
-    (0.99, "spdx license identifier NAME"),
-    (0.97, "(?:licensed|released|distributed|published|available) under (?:the |a )?(?:terms of (?:the )?)?(?:conditions of (?:the )?)?NAME(?: VERSION)?"),
-    (0.95, "(?:subject to|governed by|covered by|use of) (?:the )?(?:terms of (?:the )?)?NAME(?: VERSION)?"),
-    (0.9, "NAME VERSION"),
-    (0.8, "(?:see|read|copy of|under) the NAME"),
-    (0.7, "NAME"),
-]
-VERSION = r"(?:international )?(?:version |v)?[0-9]+(?: [0-9]+)?(?: or later| or any later version| only| international)?"
+#: What may stand around a licence's name and belongs to the mention. A mention with any of it is a statement, and
+#: surer than a bare name.
+BEFORE = (
+    "(?:(?:licensed|released|distributed|published|available) under (?:the |a )?(?:terms (?:and conditions )?of (?:the )?)?"
+    "|(?:subject to|governed by|covered by|use of) (?:the )?(?:terms of (?:the )?)?|(?:see|read|copy of|under) the )"
+)
+AFTER = r"(?: (?:international )?(?:version |v)?[0-9]+(?: [0-9]+)?(?: or later| or any later version| only| international)?)"
+STATED = f"^{BEFORE}|{AFTER}$"
+NAMED, SAID = 0.7, 0.95
+#: Matches gathered at a time.
+BLOCK = 128
 
 #: Wordings that reserve rights instead of naming a licence.
 RESERVED = [
@@ -170,18 +254,13 @@ PHRASES = {
 
 
 def rules() -> list[dict]:
-    """All rules in their order: every wording of every licence, SPDX identifiers, signatures, then the reservations."""
-    named = [
-        {"label": label, "keyword": keyword, "weight": weight,
-         "pattern": wording.replace("NAME", f"(?:{names})").replace("VERSION", VERSION)}
-        for weight, wording in WORDINGS for label, keyword, names in LICENSES
-    ]
+    """All rules in their order: licence names, SPDX identifiers, signatures, then the reservations."""
+    named = [(label, keyword, NAMED, f"{BEFORE}?(?:{names}){AFTER}?") for label, keyword, names in LICENSES]
     # the name is looked for first, as looking back from every word would be slow
     spdx = [(label, "spdx license identifier", 0.99, f"(?:{name})(?<={SPDX_BEFORE}(?:{name}))") for label, name in SPDX]
-    others = [{"label": a, "keyword": b, "weight": c, "pattern": d} for a, b, c, d in spdx + SIGNATURES + RESERVED]
     return [
-        rule | {"place": place, "pattern": f"(?<![^ ])(?:{rule['pattern']})(?![^ ])"}
-        for place, rule in enumerate(named + others)
+        {"place": place, "label": label, "keyword": keyword, "weight": weight, "pattern": f"(?<![^ ])(?:{pattern})(?![^ ])"}
+        for place, (label, keyword, weight, pattern) in enumerate(named + spdx + SIGNATURES + RESERVED)
     ]
 
 
@@ -204,38 +283,73 @@ def _joined(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` makes of each item and of a number that it hands on, which starts at 0.
+
+    ``step`` gives the next number and an array of no or one result of the type
+    ``kind``. Results are gathered in blocks, as adding to one long array would copy
+    it for every item.
+    """
+    nothing, lists = F.array().cast(f"array<{kind}>"), F.array().cast(f"array<array<{kind}>>")
+    last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+    numbers = F.when(F.size(items) > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+    def add(state: Column, item: Column) -> Column:
+        number, result = step(state["number"], item)
+        return F.struct(number.alias("number"), F.concat(state["done"], result).alias("done"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["number"].alias("number"), nothing.alias("done"))
+        whole = F.aggregate(F.slice(items, block * BLOCK + 1, BLOCK), start, add)
+        return _once(whole, lambda w: F.struct(
+            w["number"].alias("number"), F.array_append(state["done"], w["done"]).alias("done")))
+
+    return F.flatten(F.aggregate(numbers, F.struct(F.lit(0).alias("number"), lists.alias("done")), add_block)["done"])
+
+
 def _detections(words: Column) -> Column:
-    """Every match of every rule whose keyword occurs: place, label, weight, begin and end."""
+    """Every match of every rule whose keyword occurs: begin, end (negative), place, label and weight."""
     table = F.from_json(F.lit(json.dumps(rules())),
                         "array<struct<place int, label string, weight double, keyword string, pattern string>>")
 
+    def place(at: Column, piece: Column) -> tuple[Column, Column]:
+        """Where a match stands, from the text before it and its own."""
+        begin = at + F.length(piece["before"])
+        end = begin + F.length(piece["match"])
+        said = F.rlike(piece["match"], F.lit(STATED))
+        return end, F.array(F.struct(begin.alias("begin"), (-end).alias("stop"), said.alias("said")))
+
     def matches(rule: Column) -> Column:
-        between = F.split(words, rule["pattern"], -1)
         found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,end:int>>").alias("spans"))
-
-        def add(state: Column, i: Column) -> Column:
-            begin = state["at"] + F.length(F.get(between, i))
-            end = begin + F.length(F.get(found, i))
-            span = F.struct(begin.alias("begin"), end.alias("end"))
-            return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
-
-        steps = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(F.aggregate(steps, start, add)["spans"], lambda s: F.struct(
-            rule["place"].alias("place"), rule["label"].alias("label"), rule["weight"].alias("weight"),
-            s["begin"].alias("begin"), s["end"].alias("end")))
+        pieces = F.filter(
+            F.arrays_zip(F.split(words, rule["pattern"], -1).alias("before"), found.alias("match")), lambda p: p["match"].isNotNull())
+        spans = _once(pieces, lambda items: _running(items, "struct<begin:int,stop:int,said:boolean>", place))
+        return F.transform(spans, lambda s: F.struct(
+            s["begin"].alias("begin"), s["stop"].alias("stop"), rule["place"].alias("place"), rule["label"].alias("label"),
+            F.when(s["said"], F.greatest(rule["weight"], F.lit(SAID))).otherwise(rule["weight"]).alias("weight")))
 
     return F.flatten(F.transform(F.filter(table, lambda r: F.contains(words, r["keyword"])), matches))
 
 
 def _outermost(found: Column) -> Column:
-    """The detections that lie in no other one, and of equal spans the first rule's."""
+    """The detections that lie in no other one, and of equal spans the first rule's.
+
+    In the order of their beginnings, longer ones first, a detection lies in an
+    earlier one just when it ends before the furthest end so far.
+    """
+    kind = "struct<label:string,weight:double,begin:int,end:int>"
 
-    def covered(one: Column) -> Column:
-        return F.exists(found, lambda other: (other["begin"] <= one["begin"]) & (other["end"] >= one["end"]) & (
-            (other["end"] - other["begin"] > one["end"] - one["begin"]) | (other["place"] < one["place"])))
+    def keep(until: Column, one: Column) -> tuple[Column, Column]:
+        end = -one["stop"]
+        span = F.struct(one["label"].alias("label"), one["weight"].alias("weight"), one["begin"].alias("begin"), end.alias("end"))
+        return F.greatest(until, end), F.when(end > until, F.array(span)).otherwise(F.array().cast(f"array<{kind}>"))
 
-    return F.filter(found, lambda one: ~covered(one))
+    return _once(F.sort_array(found), lambda ordered: _running(ordered, kind, keep))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -249,7 +363,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     phrase = f"(?<![^ ])(?:{'|'.join(PHRASES)})(?![^ ])"
     of_phrase = F.create_map(*[F.lit(x) for pair in PHRASES.items() for x in pair])
-    nothing = F.array().cast("array<struct<place:int,label:string,weight:double,begin:int,end:int>>")
+    nothing = F.array().cast("array<struct<label:string,weight:double,begin:int,end:int>>")
     marked = docs.select(F.col(key).alias("key"), words_of(F.col(text)).alias("words"))
     found = F.when(F.rlike("words", F.lit(GENERAL)), F.struct(
         F.split("words", phrase, -1).alias("between"),
@@ -272,6 +386,6 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         F.when(base > 0, last).cast("bigint").alias("last_word"),
         _joined(base_labels).alias("base_labels"),
         _joined(F.concat(base_labels, F.transform(hits, lambda d: d["label"]))).alias("labels"),
-        F.transform(hits, lambda d: d.dropFields("place")).alias("detections"),
+        hits.alias("detections"),
         F.when(base > 0, F.greatest(sure, F.lit(0.7))).otherwise(sure).alias("score"),
     )

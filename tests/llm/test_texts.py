@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import unicodedata
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import zstandard
 from pyspark.sql import functions as F
 
@@ -112,6 +114,35 @@ def test_licenses_are_found_without_their_full_names(spark):
     assert [(text, found[i]) for i, (text, _) in enumerate(notices)] == notices
 
 
+def test_license_labels_equal_plain_rules(spark):
+    # texts made up for the test from names, wordings and other words
+    draw = np.random.default_rng(12)
+    names = [re.sub(r"\(\?:([^|()]*)[^()]*\)\??|\[(.)[^]]*\]|\?", r"\1\2", n.split("|")[0]) for _, _, n in licenses.LICENSES]
+    parts = names + ["licensed under the", "released under", "version 2", "2 0", "or later", "SPDX-License-Identifier: MIT", "Der", "See the", ".", "all rights reserved"]
+    texts = [" ".join(draw.choice(parts, draw.integers(1, 12))) for _ in range(150)] + ["", None]
+    # names whose patterns have optional parts, written out
+    texts += ["CeCILL B license", "the libpng license", "GNU all-permissive license", "PolyForm Strict License"]
+    rules = [(r, regex.compile(r["pattern"])) for r in licenses.rules()]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = " ".join(regex.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()))
+        spans = [(m.start(), m.end(), r["place"], r["label"]) for r, pattern in rules if r["keyword"] in words for m in pattern.finditer(words)]
+        outer = [a for a in spans if not any(
+            b[0] <= a[0] and b[1] >= a[1] and (b[1] - b[0] > a[1] - a[0] or b[2] < a[2]) for b in spans)]
+        assert sorted((d.begin, d.end, d.label) for d in found[i].detections) == sorted((b, e, label) for b, e, _, label in outer), text
+        assert set(found[i].labels.split(",")) - {""} == {a[3] for a in outer} | (set(found[i].base_labels.split(",")) - {""})
+    everywhere = {d.label for r in found.values() for d in r.detections}
+    assert {label for label, _, _ in licenses.LICENSES} - everywhere == set()
+
+
+def test_many_license_mentions_in_one_text_take_seconds(spark):
+    text = "Released under the MIT License, version 2. See the Apache License. " * 10_000
+    began = time.monotonic()
+    row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert (row.n_base, len(row.detections), row.labels) == (20_000, 20_000, "apache,mit")
+    assert time.monotonic() - began < 30
+
+
 def test_packing_places_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing._tokenizer(path)
