@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,9 @@ CHUNK = re.compile(
     rf"(?<={_LETTER})[.,](?=[ \n]\S|\Z)|.\s*(?:[^\s.,]+|(?<!{_LETTER})[.,]|[.,](?![ \n]\S|\Z))*(?:\s\s+\S*|[^\S \n]\S*|\s+\Z)*", re.DOTALL)
 #: Chunks and links that a task keeps, documents tokenised at a time, and pairs of ids in a block of documents.
 KEPT_CHUNKS, KEPT_LINKS, SLICE, BLOCK_PAIRS = 600_000, 8_000_000, 64, 2_000_000
+#: New words that are tokenised as one text.
+RUN_WORDS = 512
 SPACE_MARK = "▁"
-#: Links of a group from which equal ones are counted instead of listed.
-LARGE_GROUP = 64
 
 
 def byte_characters() -> dict[str, int]:
@@ -64,8 +64,8 @@ class Aligner:
     """Aligned tokens of text chunks, numbered as they appear.
 
     ``sizes`` holds of each chunk the tokens of both kinds, groups and links, or -1
-    throughout if a tokenizer changes its bytes. Its links lie in ``pairs``
-    between ``begins`` of it and the next one, ``times`` says how often each counts.
+    throughout if a tokenizer changes its bytes. ``held`` says where its links begin in
+    ``pairs`` and how many they are, ``times`` how often each counts.
     """
 
     def __init__(self, byte_level: str, pieces: str):
@@ -81,6 +81,8 @@ class Aligner:
             i: bytes(characters[c] for c in token) for token, i in self.one.get_vocab(with_added_tokens=False).items()}
         self.other_bytes = {i: self._piece_bytes(self.other.id_to_piece(i)) for i in range(self.other.get_piece_size())}
         self.single = {i for i in self.other_bytes if self.other.is_byte(i)}
+        #: each id as text, followed by what stands after it: another one of its group and kind, the other kind, or a group
+        self.marked = [f"{i}{mark}" for i in range(max(*self.one_bytes, *self.other_bytes) + 1) for mark in ",|;"]
         self.forget()
 
     def _piece_bytes(self, piece: str) -> bytes:
@@ -89,119 +91,130 @@ class Aligner:
         return piece.replace(SPACE_MARK, " ").encode()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = defaultdict(count().__next__)
         self.sizes = np.empty((1024, 4), np.int64)
         self.texts: list[str] = []
-        self.begins, self.pairs, self.times = np.zeros(1024, np.int64), np.empty(1024, np.int64), np.empty(1024, np.int64)
+        self.held, self.used = np.empty((1024, 2), np.int64), 0
+        self.pairs, self.times = np.empty(1024, np.int64), np.empty(1024, np.int64)
 
-    def _one_ends(self, chunk: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
+    def _one_ends(self, data: bytes, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
         """The byte after each token, from character offsets where it ends with a character."""
-        if chunk.isascii():
+        if data.isascii():
             return [end for _, end in spans]
-        at = [0, *accumulate([len(c.encode("utf-8", "replace")) for c in chunk])]
+        at = np.flatnonzero(np.append(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, True)).tolist()
         ends, last, begins = [], 0, [begin for begin, _ in spans[1:]]
-        for token, (_, end), after in zip(ids, spans, [*begins, len(chunk)]):
+        for token, (_, end), after in zip(ids, spans, [*begins, len(at) - 1]):
             last = last + len(self.one_bytes[token]) if after < end else at[end]
             ends.append(last)
         return ends
 
     def _other_ends(self, ids: list[int], spans: list[tuple[int, int]], before: int) -> list[int]:
         """The byte after each piece, from its span unless it is one byte of a character; the spans start at ``before``."""
+        if self.single.isdisjoint(ids):
+            return [end - before for _, end in spans]
         ends, last = [], 0
-        for piece, (begin, end) in zip(ids, spans):
+        for piece, (_, end) in zip(ids, spans):
             last = last + 1 if piece in self.single else end - before
             ends.append(last)
         return ends
 
-    def _groups(self, chunk: str, one: tuple, other: tuple, before: int) -> tuple[tuple[int, ...], str, list[int], list]:
-        """Sizes, text and links of one chunk, from ids and spans of both kinds of token, and which links count often."""
-        (ids, spans), (others, other_spans) = one, other
-        data = chunk.encode("utf-8", "replace")
-        if (b"".join([self.one_bytes[i] for i in ids]) != data or b"".join([self.other_bytes[i] for i in others]) != data):
-            return (-1, -1, -1, -1), "", [], []
-        ends, other_ends = self._one_ends(chunk, ids, spans), self._other_ends(others, other_spans, before)
-        groups, links, often = [], [], []
-        i = j = first = other_first = total = 0
-        last = ends[-1]
-        end = 0
-        while end != last:
-            end, other_end = ends[i], other_ends[j]
-            while end != other_end:
-                if end < other_end:
-                    i += 1
-                    end = ends[i]
-                else:
-                    j += 1
-                    other_end = other_ends[j]
-            if i == first and j == other_first:
-                a, b = ids[i], others[j]
-                total += 1
-                links.append(a << 32 | b)
-                groups.append(f"{a}|{b}")
-            else:
-                left, right = ids[first : i + 1], others[other_first : j + 1]
-                size = len(left) * len(right)
-                total += size
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                if size <= LARGE_GROUP:
-                    links += [a << 32 | b for a in left for b in right]
-                else:
-                    counts = Counter(right).items()
-                    for a, n in Counter(left).items():
-                        often += [(len(links) + k, n * m) for k, (_, m) in enumerate(counts)]
-                        links += [a << 32 | b for b, _ in counts]
-            i, j = i + 1, j + 1
-            first, other_first = i, j
-        return (len(ids), len(others), len(groups), total), ";".join(groups), links, often
+    def _tokens(self, texts: list[str]) -> list[tuple[list[int], list[int], list[int], list[int]] | None]:
+        """Ids and ends of both kinds of token in each text, or None if a tokenizer changes its bytes."""
+        encodings = self.one.encode_batch(texts, add_special_tokens=False)
+        # the second tokenizer puts a space before what it reads: in place of the text's own, or to be left out
+        # again together with a line break, which keeps it from the text
+        spaced = [t[0] == " " for t in texts]
+        others = self.other.encode([t[1:] if s else "\n" + t for t, s in zip(texts, spaced)],
+                                   num_threads=1, return_type="offset_mapping", return_bytes=True)
+        found = []
+        for text, space, encoding, other in zip(texts, spaced, encodings, others):
+            data, ids, pieces, spans = text.encode("utf-8", "replace"), encoding.ids, other["ids"], other["offsets"]
+            if not space:
+                pieces, spans = pieces[2:], spans[2:]
+            same = all(b"".join(map(held.__getitem__, tokens)) == data
+                       for held, tokens in ((self.one_bytes, ids), (self.other_bytes, pieces)))
+            found.append((ids, self._one_ends(data, ids, encoding.offsets), pieces,
+                          self._other_ends(pieces, spans, -1 if space else 1)) if same else None)
+        return found
 
     def learn(self, chunks: list[str]) -> None:
-        """Tokenise and align new chunks."""
-        encodings = self.one.encode_batch(chunks, add_special_tokens=False)
-        # the second tokenizer puts a space before what it reads: in place of the chunk's own, or to be left out
-        # again together with a line break, which keeps it from the chunk
-        spaced = [c[0] == " " for c in chunks]
-        others = self.other.encode([c[1:] if s else "\n" + c for c, s in zip(chunks, spaced)],
-                                   num_threads=1, return_type="offset_mapping", return_bytes=True)
-        sizes, links, lengths, often = [], [], [], []
-        for chunk, space, encoding, other in zip(chunks, spaced, encodings, others):
-            ids, spans = other["ids"], other["offsets"]
-            size, text, new, repeated = self._groups(
-                chunk, (encoding.ids, encoding.offsets), (ids, spans) if space else (ids[2:], spans[2:]), -1 if space else 1)
-            often += [(len(links) + k, n) for k, n in repeated]
-            sizes.append(size)
-            self.texts.append(text)
-            links += new
-            lengths.append(len(new))
-        number, begin = len(self.known), int(self.begins[len(self.known)])
-        self.known.update(zip(chunks, range(number, number + len(chunks))))
-        self.sizes = _put(self.sizes, number, sizes)
-        self.begins = _put(self.begins, number + 1, begin + np.cumsum(lengths))
-        self.pairs = _put(self.pairs, begin, links)
-        self.times = _put(self.times, begin, np.ones(len(links), np.int64))
-        for k, n in often:
-            self.times[begin + k] = n
+        """Tokenise and align new chunks, all of them at once as if they were one text.
+
+        Words of letters alone are tokenised in runs, the words of a changed run and other chunks one by one.
+        """
+        words = [i for i, c in enumerate(chunks) if c[0] == " " and c[1:].isalpha()]
+        runs = [words[at : at + RUN_WORDS] for at in range(0, len(words), RUN_WORDS)]
+        read = list(zip(runs, self._tokens(["".join([chunks[i] for i in run]) for run in runs])))
+        done = {i for run, tokens in read if tokens for i in run}
+        single = [i for i in range(len(chunks)) if i not in done]
+        read += zip([[i] for i in single], self._tokens([chunks[i] for i in single]))
+        counts = np.zeros((len(chunks), 4), np.int64)
+        counts[[i for (i, *_), tokens in read if not tokens]] = -1
+        read = [r for r in read if r[1]]
+        fine = np.array([i for run, _ in read for i in run], np.int64)
+        until = np.cumsum([len(chunks[i].encode("utf-8", "replace")) for i in fine.tolist()], dtype=np.int64)
+        before = np.append(0, until)[np.cumsum([0, *(len(run) for run, _ in read)])[:-1]]
+        one, end, other, other_end = (np.array(list(chain.from_iterable(r[1][k] for r in read)), np.int64) for k in range(4))
+        end += np.repeat(before, [len(r[1][0]) for r in read])
+        other_end += np.repeat(before, [len(r[1][2]) for r in read])
+        counts[fine, 0] = np.diff(np.searchsorted(end, until, "right"), prepend=0)
+        counts[fine, 1] = np.diff(np.searchsorted(other_end, until, "right"), prepend=0)
+        cuts = np.intersect1d(end, other_end, assume_unique=True)
+        group, other_group = np.searchsorted(cuts, end), np.searchsorted(cuts, other_end)
+        last = np.searchsorted(cuts, until, "right")
+        counts[fine, 2] = np.diff(last, prepend=0)
+        links = np.bincount(group, minlength=len(cuts)) * np.bincount(other_group, minlength=len(cuts))
+        counts[fine, 3] = np.diff(np.append(0, np.cumsum(links))[last], prepend=0)
+
+        side = np.concatenate([2 * group, 2 * other_group + 1])
+        order = np.argsort(side, kind="stable")
+        side, token = side[order], np.concatenate([one, other])[order]
+        mark = np.where(np.diff(side, append=-1) == 0, 0, 1 + side % 2)
+        shown = list(map(self.marked.__getitem__, (3 * token + mark).tolist()))
+        texts, begin = [""] * len(chunks), 0
+        for number, size in zip(fine.tolist(), (counts[fine, 0] + counts[fine, 1]).tolist()):
+            texts[number] = "".join(shown[begin : begin + size])
+            begin += size
+        self.texts += texts
+
+        # a group links its distinct ids, as often as both occur in it
+        left, often = np.unique(group << 32 | one, return_counts=True)
+        right, other_often = np.unique(other_group << 32 | other, return_counts=True)
+        partners = np.bincount(right >> 32, minlength=len(cuts))
+        repeat = partners[left >> 32]
+        first = (np.cumsum(partners) - partners)[left >> 32] - np.cumsum(repeat) + repeat
+        at, with_ = np.repeat(np.arange(len(left)), repeat), np.arange(repeat.sum()) + np.repeat(first, repeat)
+        pairs = (left[at] & 0xFFFFFFFF) << 32 | right[with_] & 0xFFFFFFFF
+        place = np.append(0, np.searchsorted(left[at] >> 32, last))
+        held = np.zeros((len(chunks), 2), np.int64)
+        held[fine] = np.column_stack([self.used + place[:-1], np.diff(place)])
+
+        number = len(self.texts) - len(chunks)
+        self.sizes = _put(self.sizes, number, counts)
+        self.held = _put(self.held, number, held)
+        self.pairs = _put(self.pairs, self.used, pairs)
+        self.times = _put(self.times, self.used, often[at] * other_often[with_])
+        self.used += len(pairs)
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[tuple[int, ...], str, np.ndarray, np.ndarray]]:
         """Of each text the sizes, the digest of its groups, its distinct links and how often each occurs."""
-        if len(self.texts) > KEPT_CHUNKS or self.begins[len(self.texts)] > KEPT_LINKS:
+        if len(self.texts) > KEPT_CHUNKS or self.used > KEPT_LINKS:
             self.forget()
-        split = [CHUNK.findall(" " + text) if text else [] for text in texts]
-        if new := list(dict.fromkeys(c for chunks in split for c in chunks if c not in self.known)):
-            self.learn(new)
-        begins = self.begins
-        for chunks in split:
-            numbers = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
-            sizes = self.sizes[numbers]
-            if not chunks or sizes.min() < 0:
+        split = [list(map(self.known.__getitem__, CHUNK.findall(" " + text))) if text else [] for text in texts]
+        if new := len(self.known) - len(self.texts):
+            self.learn(list(islice(reversed(self.known), new))[::-1])
+        for numbers in split:
+            distinct, often = np.unique(np.array(numbers, np.int64), return_counts=True)
+            sizes = self.sizes[distinct]
+            if not numbers or sizes.min() < 0:
                 yield (0, 0, 0, 0), "", np.empty(0, np.int64), np.empty(0, np.int64)
                 continue
-            digest = sha256(";".join([self.texts[n] for n in numbers.tolist()]).encode()).hexdigest()
-            distinct, often = np.unique(numbers, return_counts=True)
-            length = begins[distinct + 1] - begins[distinct]
-            at = np.arange(length.sum()) + np.repeat(begins[distinct] - np.cumsum(length) + length, length)
+            digest = sha256("".join(map(self.texts.__getitem__, numbers))[:-1].encode()).hexdigest()
+            begin, length = self.held[distinct].T
+            at = np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
             pairs, place = np.unique(self.pairs[at], return_inverse=True)
             times = np.bincount(place, self.times[at] * np.repeat(often, length), len(pairs)).astype(np.int64)
-            yield tuple(sizes.sum(axis=0).tolist()), digest, pairs, times
+            yield tuple((often @ sizes).tolist()), digest, pairs, times
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
