@@ -222,12 +222,12 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     begins = np.flatnonzero(np.diff(values, prepend=~values[:1]))
     count = np.diff(begins, append=len(values))
     few = np.repeat(count <= FEW, count)
-    pairs = [np.empty(0, np.int64)]
+    total = np.zeros(many * many, np.int64)
     for shift in range(1, FEW):
         same = np.flatnonzero((values[shift:] == values[:-shift]) & few[shift:])
-        pairs.append(owner[same] * many + owner[same + shift])
-    total = np.bincount(np.concatenate(pairs), minlength=many * many).reshape(many, many)
-    total += total.T
+        total += np.bincount(owner[same] * many + owner[same + shift], minlength=many * many)
+    total = total.reshape(many, many)
+    total = total + total.T
     column, owner = np.repeat(np.cumsum(count > FEW) - 1, count)[~few], owner[~few]
     for begin in range(0, int((count > FEW).sum()), COLUMNS):
         low, high = np.searchsorted(column, [begin, begin + COLUMNS])
