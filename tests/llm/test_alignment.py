@@ -16,6 +16,7 @@ TEXTS = [
     "The quick brown fox.", "The the THE quick", None, "", " ", "\n", " lead and trail  ", "naïve café Straße\nnächste Zeile",
     "漢字かな混じり文 text 한국어 ไทย", "😀 emoji 👩‍👩‍👧 done", "a\x00b\tc\r\n  d e f", "<|endoftext|> and <s> </s> <0x41>",
     "literal ▁ mark", "x" * 3000, "word " * 400, "1234567 3.14159 ...!!! ---", "don't can't 'll", "The quick brown fox.",
+    "an oﬃce word changes", "ＷＩＤＥ letters change", "plain words beside them",
 ]
 
 
