@@ -50,6 +50,15 @@ def test_jaccard_groups_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_rows_by_slot_hold_all_keys_and_few_others(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "key")
+    keys = rows.where("key % 100 = 7").withColumnRenamed("key", "first")
+    likely = {r.key for r in jaccard.by_slot(rows, "key", keys, "left_semi").collect()}
+    others = {r.key for r in jaccard.by_slot(rows, "key", keys, "left_anti").collect()}
+    assert set(range(7, 20_000, 100)) <= likely and len(likely) < 220
+    assert others == set(range(20_000)) - likely
+
+
 def test_overlaps_count_rare_and_frequent_members():
     random = np.random.default_rng(3)
     sets = [np.unique(random.integers(0, 90, 40)).astype(np.uint64) for _ in range(30)]
