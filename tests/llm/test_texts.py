@@ -50,6 +50,20 @@ def test_jaccard_groups_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_near_duplicates_are_dropped_without_shuffling_all_texts(spark, docs):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        kept = jaccard.drop_near_duplicates(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"BroadcastHashJoin .*LeftAnti", plan) and re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(
+            r.doc_id for r in jaccard.jaccard_groups(docs).where("doc_id = component_id").collect())
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_rows_by_slot_hold_all_keys_and_few_others(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "key")
     keys = rows.where("key % 100 = 7").withColumnRenamed("key", "first")
