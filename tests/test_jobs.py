@@ -59,6 +59,28 @@ def test_tree_predictions_cover_every_test_row_once(tree):
     assert predictions.where(F.col("prediction").isNull()).count() == 0
 
 
+def test_large_tables_are_fitted_one_after_another(spark, medium, monkeypatch):
+    running, seen, pipeline = [], [], tj.fit_pipeline
+
+    class Watched:
+        def __init__(self, learner):
+            self.inner = pipeline(learner)
+
+        def fit(self, rows):
+            running.append(self)
+            seen.append(len(running))
+            try:
+                return self.inner.fit(rows)
+            finally:
+                running.remove(self)
+
+    monkeypatch.setattr(tj, "fit_pipeline", Watched)
+    monkeypatch.setattr(tj, "SIDE_BY_SIDE", 100, raising=False)
+    job = tj.fit_tree_job(flight_table(spark, f"{medium}/flights.parquet"), "tree")
+    job.release()
+    assert seen == [1, 1, 1] and len(job.fold_rmse) == 2
+
+
 @pytest.mark.parametrize("kind", ["tree", "forest", "boosted"])
 def test_models_do_not_depend_on_shuffle_partitions(spark, medium, kind):
     before, models = spark.conf.get("spark.sql.shuffle.partitions"), []
