@@ -81,6 +81,11 @@ def test_large_tables_are_fitted_one_after_another(spark, medium, monkeypatch):
     assert seen == [1, 1, 1] and len(job.fold_rmse) == 2
 
 
+@pytest.mark.parametrize("rows", [2_400_000, 24_000_000, 144_000_000])
+def test_partitions_of_large_tables_outweigh_the_start_of_a_task(rows):
+    assert 100_000 <= rows / tj.partitions_for(rows) <= 1_000_000
+
+
 @pytest.mark.parametrize("kind", ["tree", "forest", "boosted"])
 def test_models_do_not_depend_on_shuffle_partitions(spark, medium, kind):
     before, models = spark.conf.get("spark.sql.shuffle.partitions"), []
