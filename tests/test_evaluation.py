@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaycast.operators.features import INDEX, INDICATORS, LINEAR_DENSE
-from delaycast.plans import catalog
+from delaycast.plans import catalog, preparation, tree_job
 from delaycast.plans.evaluation import backtest_by_year
 from delaycast.plans.linear_job import fit_linear_job
 from delaycast.plans.loading import load_flight_lines
@@ -85,6 +85,19 @@ def test_learners_are_compared_on_the_same_flights(spark, small, tmp_path):
     assert ranking["linear"].rmse == pytest.approx(np.sqrt(np.mean((linear[:, 1] - linear[:, 2]) ** 2)))
 
 
+def test_learners_share_one_preparation(spark, small, tmp_path, monkeypatch):
+    calls = []
+
+    def counted(module, name):
+        inner = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: calls.append(name) or inner(*args))
+
+    counted(preparation, "fit_preparation")
+    counted(tree_job, "place_by_key")
+    assert catalog.compare_learners(spark, small, str(tmp_path)).count() == 4
+    assert sorted(calls) == ["fit_preparation", "place_by_key"]
+
+
 def _loadable(line: str) -> bool:
     fields = next(csv.reader([line]))
     if len(fields) != 29:
