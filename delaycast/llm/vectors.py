op6_embedding_dedup: compare buckets of vectors in Arrow, not in pandas

Symptom: Grouping near-equal embeddings took 3234 task seconds per GB of input, 2752 of them Python CPU.
Evidence: The stage that compares buckets took 57 of about 66 task seconds; most buckets hold two vectors, and building a pandas frame of 13 columns for each cost far more than comparing them.
Fix: Each bucket now reaches the comparison as an Arrow table with only the columns that it needs.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 594 -> 491 s, shuffle 0.16 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 42 -> 303 MB; at 6 GB of input CPU 4122 -> 1076 s, shuffle 2.91 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 261 -> 46 s, peak JVM execution memory of a task 370 -> 236 MB; with hot keys, at 0.6 GB of input CPU 527 -> 432 s, shuffle 0.31 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 42 -> 269 MB.

@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,26 +117,28 @@ def near_vectors(
         .withColumn("part", F.pmod(F.xxhash64("first"), F.col("parts")).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "with")).withColumn("high", F.greatest("part", "with"))
+        .select(*where, "low", "high", "part", "first", "copies", "unit", "buckets")
     )
     id_type = rows.schema["id"].dataType.simpleString()
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("first")
-        units = np.stack([np.frombuffer(u) for u in block["unit"]])
-        buckets, table = np.stack(block["buckets"].to_list()), int(block["table"].iloc[0])
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("first")
+        units = np.stack([np.frombuffer(u.as_buffer()) for u in block.column("unit")])
+        buckets = pc.list_flatten(block.column("buckets")).to_numpy().reshape(len(units), -1)
         linked = units @ units.T >= least
         np.fill_diagonal(linked, False)
-        part = block["part"].to_numpy()
-        if block["low"].iloc[0] != block["high"].iloc[0]:
+        if block.column("low")[0] != block.column("high")[0]:
+            part = block.column("part").to_numpy()
             linked &= part[:, None] != part[None, :]
         labels = component_labels(linked)
-        for earlier in range(table):
+        for earlier in range(block.column("table")[0].as_py()):
             linked &= buckets[:, None, earlier] != buckets[None, :, earlier]
-        first = block["first"].to_numpy()
-        return pd.DataFrame({"first": first, "links": linked @ block["copies"].to_numpy(), "near": first[labels]})
+        first = block.column("first")
+        links = linked @ block.column("copies").to_numpy()
+        return pa.table({"first": first, "links": links, "near": first.take(pa.array(labels))})
 
     found = settle(
-        blocks.groupBy(*where, "low", "high").applyInPandas(compare, f"first {id_type}, links bigint, near {id_type}")
+        blocks.groupBy(*where, "low", "high").applyInArrow(compare, f"first {id_type}, links bigint, near {id_type}")
         .where("links > 0 or near != first")
     )
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))

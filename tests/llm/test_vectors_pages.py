@@ -26,6 +26,22 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(201, 205))
 
 
+def test_vectors_keep_their_groups_when_ids_are_texts_or_come_again(spark, monkeypatch):
+    # small blocks, so that pairs of blocks are compared too
+    monkeypatch.setattr(vectors, "BLOCK", 8)
+    settle, plans = vectors.settle, []
+    monkeypatch.setattr(vectors, "settle", lambda df: plans.append(df._jdf.queryExecution().toString()) or settle(df))
+    random = np.random.default_rng(2)
+    centres = random.standard_normal((3, 16))
+    rows = [(f"v{i:02d}", (centres[i % 3] + 0.001 * random.standard_normal(16)).tolist(), "x") for i in range(60)]
+    table = spark.createDataFrame(rows + rows[:3], "vec_id string, embedding array<float>, label string")
+    got = vectors.near_vectors(table).collect()
+    assert any("FlatMapGroupsInArrow" in plan for plan in plans)
+    assert len(got) == 69 and {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {
+        f"v{i:02d}": (20, f"v{i % 3:02d}", i < 3) for i in range(60)}
+    assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
 def test_page_text_leaves_out_template_and_markup(spark):
     notice = "<div>We use cookies</div>"
     html = [
