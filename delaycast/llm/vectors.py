@@ -81,6 +81,22 @@ def _distinct_vectors(vectors: DataFrame, tables: int, projections: int, width:
         hashed, f"id {kind[0]}, label {kind[1]}, unit binary, buckets array<bigint>")
 
 
+def _shared_buckets(distinct: DataFrame, placed: DataFrame) -> DataFrame:
+    """The buckets in which several vectors meet, with ``n``, their number.
+
+    Close vectors meet in many tables. Of buckets with the same members only the one in
+    the first table is returned, as all links of the others count there. If ``first`` is
+    not unique, members can't be told by it, and all shared buckets are returned.
+    """
+    unique = distinct.groupBy("first").count().where("count > 1").isEmpty()
+    return (
+        placed.groupBy("label", "size", "table", "bucket")
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("first")).alias("members")).where("n > 1")
+        .groupBy("label", "size", "n", "members", *([] if unique else ["table", "bucket"]))
+        .agg(F.min(F.struct("table", "bucket")).alias("place")).select("label", "size", "place.*", "n")
+    )
+
+
 def near_vectors(
     vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.98,
     tables: int = TABLES, projections: int = PROJECTIONS, width: float = WIDTH, seed: int = SEED,
@@ -107,10 +123,7 @@ def near_vectors(
     )
     where = ["label", "size", "table", "bucket"]
     placed = distinct.select("first", "label", F.length("unit").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
-    shared = (
-        placed.groupBy(*where).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        .withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int")).drop("n")
-    )
+    shared = _shared_buckets(distinct, placed).withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int")).drop("n")
     blocks = (
         placed.join(shared, where)
         .join(distinct.select("first", "copies", "unit", "buckets"), "first")

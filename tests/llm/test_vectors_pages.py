@@ -42,6 +42,20 @@ def test_vectors_keep_their_groups_when_ids_are_texts_or_come_again(spark, monke
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_buckets_with_the_same_vectors_are_compared_once(spark):
+    rows = [(1, [7, 7, 7]), (2, [7, 7, 7]), (3, [8, 7, 9]), (4, [8, 6, 5])]
+    placed = "first", "'x' as label", "8 as size", "posexplode(buckets) as (table, bucket)"
+
+    def shared(rows):
+        distinct = spark.createDataFrame(rows, "first long, buckets array<long>")
+        found = vectors._shared_buckets(distinct, distinct.selectExpr(*placed)).collect()
+        return {(r.table, r.bucket, r.n) for r in found}
+
+    assert shared(rows) == {(0, 7, 2), (0, 8, 2), (1, 7, 3)}
+    # one id with two vectors
+    assert shared([*rows, (4, [1, 2, 3])]) == {(0, 7, 2), (0, 8, 2), (1, 7, 3), (2, 7, 2)}
+
+
 def test_page_text_leaves_out_template_and_markup(spark):
     notice = "<div>We use cookies</div>"
     html = [
