@@ -319,6 +319,29 @@ def test_quality_equals_plain_compression(spark):
     assert found[5] == found[2] and quality.score_quality(table.limit(0), model).count() == 0
 
 
+def test_quality_changes_dictionaries_rarely(monkeypatch):
+    monkeypatch.setattr(quality, "CHUNKS", 20)
+    compressors, turns = quality.Compressors(b"fine words here " * 20, b"junk spam buy " * 20), []
+
+    class Watched:
+        def __init__(self, name: str):
+            self.name, self.compressor = name, getattr(compressors, name)
+
+        def compress(self, part: bytes) -> bytes:
+            turns.extend([self.name] * (turns[-1:] != [self.name]))
+            return self.compressor.compress(part)
+
+    texts = ["", "fine words here", "junk spam buy now", "", "fine junk \ud800 " * 5000, *(f"words {i}" for i in range(50)), ""]
+    want = []
+    for data in (text.encode("utf-8", "replace") for text in texts):
+        parts = [data[at : at + 2048] for at in range(0, len(data), 2048)]
+        want.append(sum(len(compressors.bad.compress(p)) - len(compressors.good.compress(p)) for p in parts) / max(1, len(data)))
+    compressors.good, compressors.bad = Watched("good"), Watched("bad")
+    assert compressors.differences(texts).tolist() == want
+    assert len(turns) == 2 * 5
+    assert compressors.differences([]).tolist() == []
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
