@@ -89,6 +89,27 @@ def test_exact_groups_ignore_white_space(docs):
     assert exact.drop_duplicates(docs).count() == len(count)
 
 
+def test_exact_groups_are_found_without_shuffling_texts(spark, monkeypatch):
+    # ids that are missing or come again are made up for the test
+    rows = [(i, f"text {i % 40}") for i in range(60)] + [(None, "text 30"), (None, "text 3"), (None, "alone"), (7, "text 7"), (8, "other")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = [text for key, text in rows if key is not None]
+    want = sorted((key, min(k for k, t in rows if t == text and k is not None), texts.count(text))
+                  for key, text in rows if key is not None and texts.count(text) > 1)
+    settle, plans = exact.settle, []
+    monkeypatch.setattr(exact, "settle", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or settle(df))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        for slots in (exact.SLOTS, 1):  # with one slot all texts are hashed
+            monkeypatch.setattr(exact, "SLOTS", slots)
+            assert sorted(map(tuple, exact.duplicate_groups(table).collect())) == want
+    finally:
+        spark.conf.set(setting, before)
+    assert any("sha2" in plan for plan in plans) and not any("hashpartitioning(key#" in plan for plan in plans)
+
+
 def test_mixture_meets_targets_and_repeats_itself(docs, spark):
     plan = mixing.repetition_plan(docs).select("row.doc_id", "size", "source_size", "target", "copies").collect()
     assert len(plan) == len(TEXTS)
